@@ -45,7 +45,16 @@ def distinct_lines(
     df = records.select(*KEY, *keep, decode_utf8("value").alias("line"))
     if where is not None:
         df = df.where(where(F.col("line")))
-    return df.dropDuplicates(KEY)
+    return one_per_record(df)
+
+
+def one_per_record(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """One row per key; where copies disagree, a non-null value wins over null.
+
+    A hash aggregate, so copies are folded inside each task before the shuffle.
+    """
+    others = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*[F.any_value(c, True).alias(c) for c in others]).select(*df.columns)
 
 
 def filter_contains(records: DataFrame, text: str) -> DataFrame:
@@ -61,9 +70,9 @@ def drop_sentinels(lines: DataFrame, values: Sequence[str] = SENTINELS, col: str
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Exactly-once view: one row per record, with its first batch and delivery count."""
     return records.groupBy(*KEY).agg(
-        F.any_value("key").alias("key"),
-        F.any_value("value").alias("value"),
-        F.any_value("timestamp").alias("timestamp"),
+        F.any_value("key", True).alias("key"),
+        F.any_value("value", True).alias("value"),
+        F.any_value("timestamp", True).alias("timestamp"),
         F.min("batch_id").alias("first_batch_id"),
         F.count(F.lit(1)).alias("deliveries"),
     )
@@ -87,10 +96,12 @@ def record_status(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFra
     status is the first of null_value, bad_utf8, unknown_topic, blank (only
     spaces, tabs and carriage returns), else ok.
     """
+    # Status of each copy that has a value; a record is null_value only when
+    # every copy lacks one.
     flagged = records.select(
         *KEY,
         "batch_id",
-        F.when(F.col("value").isNull(), F.lit("null_value"))
+        F.when(F.col("value").isNull(), F.lit(None))
         .when(~is_valid_utf8("value"), F.lit("bad_utf8"))
         .when(~F.col("topic").isin(*topics), F.lit("unknown_topic"))
         .when(decode_utf8("value").rlike(r"^[ \t\r]*$"), F.lit("blank"))
@@ -98,7 +109,7 @@ def record_status(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFra
         .alias("status"),
     )
     return flagged.groupBy(*KEY).agg(
-        F.any_value("status").alias("status"),
+        F.coalesce(F.any_value("status", True), F.lit("null_value")).alias("status"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("batch_id").alias("first_batch_id"),
     )

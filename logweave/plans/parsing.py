@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import json as J
 from logweave.operators import delimited, documents, records as rec, reports
+from logweave.plans.sql_fragments import DREC, REC, country_parsed, decoded, fields, lead_ts
 from logweave.plans.tables import lines, records, routes
 from logweave.specs import COUNTRY_FILTER, SENTINELS
 
@@ -176,3 +177,56 @@ def json_login_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def online_time_per_player_day(spark: SparkSession, folder: str) -> DataFrame:
     """Online seconds and heartbeats per player and day."""
     return reports.online_time_per_player_day(_good_docs(spark, folder))
+
+
+# Reference queries in DuckDB SQL over the same tables, used by the tests.
+
+DECODED_RECORDS_SQL = f"""WITH {REC}
+SELECT topic, "partition", "offset", ts AS "timestamp", batch_id, {decoded('key')} AS key,
+       line AS value
+FROM rec"""
+
+COUNTRY_LINES_SQL = f"""WITH {REC}, {DREC}
+SELECT topic, "partition", "offset", line FROM drec WHERE contains(line, 'country')"""
+
+ROUTED_LINES_SQL = f"""WITH {REC}, {DREC}
+SELECT r.collection, d.topic, d."partition", d."offset", d.line
+FROM drec d JOIN log_routes r ON contains(d.line, r.filter_text)"""
+
+ENVELOPES_SQL = f"""WITH {REC}, {DREC}
+SELECT r.collection, d.topic, d."partition", d."offset",
+       split_part(d.line, r.filter_text, 1) AS prefix,
+       '{{' || split_part(d.line, r.filter_text, 2) AS payload
+FROM drec d JOIN log_routes r ON contains(d.line, r.filter_text)"""
+
+LOG_DATES_SQL = f"""WITH {REC}, {DREC}
+SELECT r.collection, d.topic, d."partition", d."offset",
+       {lead_ts("split_part(d.line, r.filter_text, 1)")} AS log_date
+FROM drec d JOIN log_routes r ON contains(d.line, r.filter_text)"""
+
+COUNTRY_PARSE_SQL = f"""WITH {REC}, {DREC}, {country_parsed('drec')}
+SELECT topic, "partition", "offset", time, user_id, country, city, number, server, error FROM country"""
+
+TOKENS_SQL = f"""SELECT unnest({fields('value')}) AS token, '1' AS one FROM log_lines"""
+
+NON_SENTINEL_LINES_SQL = """SELECT file_path, line_no, value FROM log_lines WHERE value NOT IN ('(null', ')')"""
+
+FIRST_RECORD_SQL = f"""WITH {REC}
+SELECT batch_id, topic, "partition", "offset", line AS value FROM rec
+ORDER BY batch_id, topic, "partition", "offset" LIMIT 1"""
+
+DUPLICATE_LINES_SQL = f"""WITH {REC}, {DREC}
+SELECT line, count(*) AS n_records, count(DISTINCT (topic, "partition")) AS n_partitions
+FROM drec WHERE line IS NOT NULL GROUP BY line HAVING count(*) >= 2"""
+
+FILE_LINE_STATS_SQL = """SELECT file_path, regexp_extract(file_path, '([^/]*)/[^/]*$', 1) AS host,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE contains(value, ' ERROR ')) AS n_error,
+       count(*) FILTER (WHERE starts_with(value, chr(9) || 'at ')) AS n_trace,
+       count(*) FILTER (WHERE regexp_full_match(value, '[ \\t\\r]*')) AS n_blank,
+       sum(strlen(value))::BIGINT AS bytes,
+       max(timezone('UTC', modified)) AS modified
+FROM log_lines GROUP BY file_path"""
+
+COUNTRY_ERRORS_SQL = f"""WITH {REC}, {DREC}, {country_parsed('drec')}
+SELECT 'country' AS source, topic, "partition", "offset", error, line AS raw FROM country WHERE error IS NOT NULL"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import delimited, records as rec, reports, rollups
+from logweave.plans.sql_fragments import DREC, REC, country_parsed, login_parsed, window_start
 from logweave.plans.tables import lines, records, routes
 
 KEY = ["topic", "partition", "offset"]
@@ -63,3 +64,65 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     good = delimited.good_country_rows(_first_batch_records(spark, folder), keep=["batch_id"])
     late = reports.late_rows(good, "600 seconds", "time")
     return late.select(*KEY, "batch_id", "time", "window_end", "watermark")
+
+
+# Reference queries in DuckDB SQL over the same tables, used by the tests.
+_GOOD_COUNTRY = f"""WITH {REC}, {DREC}, {country_parsed('drec')}, good AS (SELECT * FROM country WHERE error IS NULL)"""
+_GOOD_LOGIN = f"""WITH {REC}, {DREC}, {login_parsed('drec')}"""
+
+COUNTRY_TOTALS_SQL = f"""{_GOOD_COUNTRY}
+SELECT server, country, city, sum(number)::BIGINT AS num, min(time) AS min_time, max(time) AS max_time
+FROM good GROUP BY server, country, city"""
+
+
+def _country_windows_sql(seconds: int) -> str:
+    start = window_start("time", seconds)
+    return f"""{_GOOD_COUNTRY}
+SELECT {start} AS window_start, {start} + INTERVAL {seconds} SECOND AS window_end, server, country, city,
+       sum(number)::BIGINT AS num, min(time) AS min_time, max(time) AS max_time
+FROM good GROUP BY ALL"""
+
+
+COUNTRY_TOTALS_PER_10_MINUTES_SQL = _country_windows_sql(600)
+COUNTRY_TOTALS_PER_DAY_SQL = _country_windows_sql(86400)
+
+LOGIN_TOTALS_SQL = f"""{_GOOD_LOGIN}
+SELECT server, level, count(user_id) AS num, min(time) AS min_time, max(time) AS max_time
+FROM good_login GROUP BY server, level"""
+
+LOGINS_PER_MINUTE_SQL = f"""{_GOOD_LOGIN}
+SELECT {window_start('time', 60)} AS window_start, {window_start('time', 60)} + INTERVAL 60 SECOND AS window_end,
+       server, level, count(user_id) AS num, min(time) AS min_time, max(time) AS max_time
+FROM good_login GROUP BY ALL"""
+
+LOGINS_PER_SLIDING_2_MINUTES_SQL = f"""{_GOOD_LOGIN},
+w AS (SELECT {window_start('time', 60)} AS s, * FROM good_login
+      UNION ALL SELECT {window_start('time', 60)} - INTERVAL 60 SECOND AS s, * FROM good_login)
+SELECT s AS window_start, s + INTERVAL 120 SECOND AS window_end, server, level,
+       count(user_id) AS num, min(time) AS min_time, max(time) AS max_time
+FROM w GROUP BY s, server, level"""
+
+BATCH_COUNTS_SQL = f"""WITH {REC},
+b AS (SELECT batch_id, topic, "partition", "offset", any_value(line) AS line FROM rec GROUP BY ALL)
+SELECT batch_id, count(*) AS n_records,
+       count(*) FILTER (WHERE contains(line, '-1-{{')) AS n_login,
+       count(*) FILTER (WHERE contains(line, '-2-{{')) AS n_online,
+       count(*) FILTER (WHERE contains(line, 'country')) AS n_country,
+       (SELECT count(DISTINCT batch_id) FROM log_records) AS n_batches
+FROM b GROUP BY batch_id"""
+
+LINES_MATCHING_SQL = """SELECT 'cf' AS needle, count(*) FILTER (WHERE contains(value, 'cf')) AS n_lines FROM log_lines
+UNION ALL SELECT 'd', count(*) FILTER (WHERE contains(value, 'd')) FROM log_lines"""
+
+LATE_COUNTRY_LINES_SQL = f"""WITH {REC},
+first AS (SELECT topic, "partition", "offset", min(batch_id) AS batch_id, any_value(line) AS line
+          FROM rec GROUP BY topic, "partition", "offset"),
+{country_parsed('first', ', batch_id')},
+good AS (SELECT * FROM country WHERE error IS NULL),
+bm AS (SELECT batch_id, max(time) AS mx FROM good GROUP BY batch_id),
+wm AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                        - INTERVAL 10 MINUTE AS watermark FROM bm)
+SELECT g.topic, g."partition", g."offset", g.batch_id, g.time,
+       {window_start('g.time', 600)} + INTERVAL 600 SECOND AS window_end, wm.watermark
+FROM good g JOIN wm USING (batch_id)
+WHERE wm.watermark IS NOT NULL AND {window_start('g.time', 600)} + INTERVAL 600 SECOND <= wm.watermark"""
