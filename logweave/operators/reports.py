@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from logweave.functions import json as J
 from logweave.operators.records import KEY
 from logweave.specs import WATERMARK_DELAY
 
+# Functions here run inside Python tasks; ship them with the job so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the distinct-player sketch; five standard
 # deviations stay inside a 5% error.
 DISTINCT_RSD = 0.01
@@ -93,7 +100,7 @@ def heavy_hitters(values: DataFrame, col: str, support: float = 0.01, error: flo
     One pass: each task folds its rows into a bounded summary; the summaries
     are added up per value. An estimate is low by at most ``error`` of all
     rows, so every value at or above ``support`` is returned, and none below
-    ``support - 2 * error``.
+    ``support - error``.
     """
     counters = int(1 / error)
     sketch = values.select(F.col(col).cast("string").alias("value")).mapInPandas(
