@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweave.config import session_settings
 from logweave.functions.text import decode_utf8
 from logweave.operators.delimited import LOGIN_COLUMNS, checked_login_lines, parse_country_lines
 from logweave.operators.records import KEY, one_per_record
@@ -28,6 +29,13 @@ from logweave.specs import COUNTRY_FILTER, LOGIN_FILTER, TRIGGER_INTERVAL, WATER
 from logweave.streaming.replay import drop_replayed
 
 
+# A line is late when its window ended at or before the watermark of its own
+# micro-batch: the latest line time of all earlier batches minus the delay.
+# With several stateful operators in one query, Spark otherwise judges late
+# lines against the previous batch's watermark, one batch behind.
+SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 def _selected_lines(spark: SparkSession, source: KafkaSource | StoredRecords, text: str,
                     keep_batch: bool = False) -> DataFrame:
     """New records whose line contains ``text``, each once."""
@@ -72,10 +80,12 @@ def run_country_job(
     parsed2 = parse_country_lines(_selected_lines(spark, source, COUNTRY_FILTER))
     good = parsed2.where(F.col("error").isNull()).withWatermark("time", delay)
     rolled = windowed_country_count(good, size)
-    rollup_q = (
+    writer = (
         rolled.writeStream.format("parquet").option("path", rollup.output)
-        .option("checkpointLocation", rollup.checkpoint).outputMode("append").trigger(**trig).start()
+        .option("checkpointLocation", rollup.checkpoint).outputMode("append").trigger(**trig)
     )
+    with session_settings(spark, SINGLE_WATERMARK):
+        rollup_q = writer.start()
     return detail_q, rollup_q
 
 
@@ -91,11 +101,13 @@ def run_login_window_stream(
     checked = checked_login_lines(_selected_lines(spark, source, LOGIN_FILTER))
     good = checked.where(F.col("_ok")).select(*KEY, *LOGIN_COLUMNS).withWatermark("time", delay)
     rolled = windowed_login_count(good, size)
-    return (
+    writer = (
         rolled.writeStream.format("parquet").option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint).outputMode("append")
-        .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
+        .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
     )
+    with session_settings(spark, SINGLE_WATERMARK):
+        return writer.start()
 
 
 def run_login_rollup_job(
