@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import re
 
@@ -111,6 +112,7 @@ def routes(folder: str):
     return [(r["filter_text"], r["collection"]) for r in t]
 
 
+@functools.lru_cache(maxsize=4)
 def expected_documents(folder: str):
     """{(collection, topic, partition, offset): (log_date, doc, error)}."""
     out = {}
