@@ -179,7 +179,7 @@ def online_time_per_player_day(spark: SparkSession, folder: str) -> DataFrame:
     return reports.online_time_per_player_day(_good_docs(spark, folder))
 
 
-# Reference queries in DuckDB SQL over the same tables, used by the tests.
+# The same reports restated in DuckDB SQL over the same tables, used by the tests.
 
 DECODED_RECORDS_SQL = f"""WITH {REC}
 SELECT topic, "partition", "offset", ts AS "timestamp", batch_id, {decoded('key')} AS key,

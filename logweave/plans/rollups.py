@@ -66,7 +66,7 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return late.select(*KEY, "batch_id", "time", "window_end", "watermark")
 
 
-# Reference queries in DuckDB SQL over the same tables, used by the tests.
+# The same reports restated in DuckDB SQL over the same tables, used by the tests.
 _GOOD_COUNTRY = f"""WITH {REC}, {DREC}, {country_parsed('drec')}, good AS (SELECT * FROM country WHERE error IS NULL)"""
 _GOOD_LOGIN = f"""WITH {REC}, {DREC}, {login_parsed('drec')}"""
 

@@ -1,7 +1,7 @@
-"""DuckDB SQL pieces shared by the reference queries that test the reports.
+"""DuckDB SQL pieces shared by the SQL restatements that test the reports.
 
-The reference queries compute each report straight from the tables, with
-DuckDB's own functions, so a report and its reference share no code.
+Each restatement computes a report straight from the tables with DuckDB's own
+functions, so a report and its restatement share no code.
 """
 
 # A valid UTF-8 sequence, written over the hexadecimal text of the bytes.

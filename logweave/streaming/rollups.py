@@ -153,7 +153,7 @@ def run_country_aggregates(
     """Append each batch's country rollup to ``output``; earlier rows are never merged.
 
     Within a batch a record counts once; a record read again by a later batch
-    counts again there, as the original job did.
+    counts again there, as a replaying consumer counts it.
     """
     records = read_topics(spark, source)
     lines = records.select(*KEY, decode_utf8("value").alias("line")).where(

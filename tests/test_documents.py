@@ -8,7 +8,7 @@ import pytest
 from logweave.operators.documents import parse_json_logs
 from logweave.operators.routing import routes_frame, load_routes
 from logweave.plans import parsing
-from tests import json_reference as ref
+from tests import json_rules as ref
 from tests.conftest import data_dir
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.reports import heavy_hitters
 from logweave.plans import parsing
-from tests import json_reference as ref
+from tests import json_rules as ref
 from tests.conftest import data_dir
 
 
