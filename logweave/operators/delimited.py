@@ -60,14 +60,14 @@ def parse_country_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.select(*lines.columns, *out, "error")
 
 
-def parse_country_logs(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_country_logs(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
     """Lenient parse of the distinct records whose line contains 'country'."""
-    lines = distinct_lines(records, lambda line: line.contains(F.lit(COUNTRY_FILTER)), keep=keep)
+    lines = distinct_lines(records, lambda line: line.contains(F.lit(COUNTRY_FILTER)), keep=keep, first=first)
     return parse_country_lines(lines)
 
 
-def good_country_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return parse_country_logs(records, keep).where(F.col("error").isNull())
+def good_country_rows(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+    return parse_country_logs(records, keep, first).where(F.col("error").isNull())
 
 
 def _strict(lines: DataFrame, columns: list[tuple[str, Column]], fail: bool, line_col: str) -> DataFrame:
@@ -123,8 +123,8 @@ def country_table(records: DataFrame) -> DataFrame:
     return _strict(lines, _country_columns(), True, "line").select(*COUNTRY_COLUMNS)
 
 
-def login_lines(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return distinct_lines(records, lambda line: line.contains(F.lit(LOGIN_FILTER)), keep=keep)
+def login_lines(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+    return distinct_lines(records, lambda line: line.contains(F.lit(LOGIN_FILTER)), keep=keep, first=first)
 
 
 def login_table(records: DataFrame) -> DataFrame:
@@ -137,9 +137,10 @@ def checked_login_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return _strict(lines, _login_columns(), False, line_col)
 
 
-def good_login_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def good_login_rows(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
     """Login lines that pass every strict rule; the others are left out."""
-    return checked_login_lines(login_lines(records, keep)).where(F.col("_ok")).select(*KEY, *keep, *LOGIN_COLUMNS)
+    lines = login_lines(records, keep, first)
+    return checked_login_lines(lines).where(F.col("_ok")).select(*KEY, *keep, *first, *LOGIN_COLUMNS)
 
 
 def tokenize(lines: DataFrame, col: str = "value", sep: str = ",") -> DataFrame:

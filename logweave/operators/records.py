@@ -37,24 +37,41 @@ def distinct_lines(
     records: DataFrame,
     where: Callable[[Column], Column] | None = None,
     keep: Sequence[str] = (),
+    first: Sequence[str] = (),
 ) -> DataFrame:
     """One row per record with its decoded ``line`` and the ``keep`` columns.
 
-    ``where`` receives the line column and filters before the de-duplication.
+    ``where`` receives the line column and filters before the de-duplication;
+    records without a value are left out. ``keep`` columns must be equal on
+    all copies of a record (like ``timestamp``); columns in ``first`` take
+    their least value over the copies (for example ``batch_id``: the batch
+    that first read the record).
+
+    Copies of a record share its line, so the line is part of the grouping
+    key: the aggregate keeps only fixed-width buffers and runs as a hash
+    aggregate with map-side combine.
     """
-    df = records.select(*KEY, *keep, decode_utf8("value").alias("line"))
+    df = records.select(*KEY, *keep, *first, decode_utf8("value").alias("line"))
+    cond = F.col("line").isNotNull()
     if where is not None:
-        df = df.where(where(F.col("line")))
-    return one_per_record(df)
+        cond = cond & where(F.col("line"))
+    df = df.where(cond)
+    if not first:
+        return df.distinct()
+    return df.groupBy(*KEY, *keep, "line").agg(*[F.min(c).alias(c) for c in first]).select(
+        *KEY, *keep, *first, "line"
+    )
 
 
-def one_per_record(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def one_per_record(df: DataFrame, key: Sequence[str] = KEY, first: Sequence[str] = ()) -> DataFrame:
     """One row per key; where copies disagree, a non-null value wins over null.
 
-    A hash aggregate, so copies are folded inside each task before the shuffle.
+    Columns in ``first`` take their least value. A hash aggregate, so copies
+    are folded inside each task before the shuffle.
     """
     others = [c for c in df.columns if c not in key]
-    return df.groupBy(*key).agg(*[F.any_value(c, True).alias(c) for c in others]).select(*df.columns)
+    aggs = [F.min(c).alias(c) if c in first else F.any_value(c, True).alias(c) for c in others]
+    return df.groupBy(*key).agg(*aggs).select(*df.columns)
 
 
 def filter_contains(records: DataFrame, text: str) -> DataFrame:

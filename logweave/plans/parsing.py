@@ -79,6 +79,8 @@ def parse_country_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _errors(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+    # Each parser filters its own lines before its de-duplication, so each
+    # shuffle carries only the lines that parser reads.
     recs = records(spark, folder)
     docs = documents.parse_json_logs(recs, routes(spark, folder), keep=keep)
     country = delimited.parse_country_logs(recs, keep=keep)

@@ -54,14 +54,12 @@ def count_matching(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.count_matching(lines(spark, folder), ["cf", "d"])
 
 
-def _first_batch_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record once, at the first batch that read it."""
-    return rec.dedupe_records(records(spark, folder)).withColumnRenamed("first_batch_id", "batch_id")
-
-
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Good country lines that the streaming country rollup's watermark drops as late."""
-    good = delimited.good_country_rows(_first_batch_records(spark, folder), keep=["batch_id"])
+    """Good country lines that the streaming country rollup's watermark drops as late.
+
+    Each record counts at the first batch that read it.
+    """
+    good = delimited.good_country_rows(records(spark, folder), first=["batch_id"])
     late = reports.late_rows(good, "600 seconds", "time")
     return late.select(*KEY, "batch_id", "time", "window_end", "watermark")
 
