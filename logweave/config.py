@@ -36,6 +36,17 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session without one gets its own."""
+    base = _checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logweave-"))
+        base = _checkpoint_dir(spark)
+    return base
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job outputs and checkpoints under the shared folder.
 
@@ -44,14 +55,7 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     setting gets a folder of its own, which is then also registered as the
     checkpoint folder.
     """
-    base = _checkpoint_dir(spark)
-    if base is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="logweave-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = _checkpoint_dir(spark) or base
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -111,13 +111,18 @@ def record_status(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFra
     """Validate each record before parsing, with deliveries and first batch.
 
     status is the first of null_value, bad_utf8, unknown_topic, blank (only
-    spaces, tabs and carriage returns), else ok.
+    spaces, tabs and carriage returns), else ok. The record's key, value and
+    timestamp come along, so one aggregate feeds both the clean table and the
+    quarantine.
     """
     # Status of each copy that has a value; a record is null_value only when
     # every copy lacks one.
     flagged = records.select(
         *KEY,
         "batch_id",
+        "key",
+        "value",
+        "timestamp",
         F.when(F.col("value").isNull(), F.lit(None))
         .when(~is_valid_utf8("value"), F.lit("bad_utf8"))
         .when(~F.col("topic").isin(*topics), F.lit("unknown_topic"))
@@ -129,6 +134,9 @@ def record_status(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFra
         F.coalesce(F.any_value("status", True), F.lit("null_value")).alias("status"),
         F.count(F.lit(1)).alias("deliveries"),
         F.min("batch_id").alias("first_batch_id"),
+        F.any_value("key", True).alias("key"),
+        F.any_value("value", True).alias("value"),
+        F.any_value("timestamp", True).alias("timestamp"),
     )
 
 

@@ -20,10 +20,11 @@ from logweave.operators.records import drop_sentinels
 from logweave.sinks.outputs import write_batch_partition
 from logweave.sources.files import read_log_files, read_log_stream
 from logweave.specs import DEFAULT_ROUTES, SENTINELS, TRIGGER_INTERVAL, Route
-from logweave.streaming.ingest import IngestOutputs, read_output
+from logweave.streaming.ingest import IngestOutputs, read_output, split_outputs
 
-FILE_DOC_SCHEMA = "collection string, file_path string, log_date timestamp, doc variant, raw string, batch_id bigint"
-FILE_ERROR_SCHEMA = "collection string, file_path string, error string, raw string, batch_id bigint"
+FILE_SCHEMA = (
+    "file_path string, log_date timestamp, doc variant, error string, raw string, collection string, batch_id bigint"
+)
 FILE_RESULT_COLUMNS = ["collection", "file_path", "log_date", "doc", "error", "raw"]
 
 
@@ -35,14 +36,8 @@ def file_documents(lines: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
 
 def store_file_documents(docs: DataFrame, outputs: IngestOutputs, batch_id: int) -> None:
-    docs = docs.persist()
-    try:
-        good = docs.where(F.col("error").isNull()).select("collection", "file_path", "log_date", "doc", "raw")
-        bad = docs.where(F.col("error").isNotNull()).select("collection", "file_path", "error", "raw")
-        write_batch_partition(good, outputs.collections, batch_id, ["collection"])
-        write_batch_partition(bad, outputs.quarantine, batch_id)
-    finally:
-        docs.unpersist()
+    """Good documents to their collections and failed lines to the quarantine, in one write."""
+    write_batch_partition(split_outputs(docs), outputs.stored, batch_id, ["output", "collection"])
 
 
 def backfill_log_files(spark: SparkSession, root: str, outputs: IngestOutputs,
@@ -79,10 +74,6 @@ def run_file_stream(
 
 
 def read_file_output(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    docs = read_output(spark, outputs.collections, FILE_DOC_SCHEMA).withColumn("error", F.lit(None).cast("string"))
-    bad = (
-        read_output(spark, outputs.quarantine, FILE_ERROR_SCHEMA)
-        .withColumn("log_date", F.lit(None).cast("timestamp"))
-        .withColumn("doc", F.lit(None).cast("variant"))
-    )
+    docs = read_output(spark, outputs.collections, FILE_SCHEMA)
+    bad = read_output(spark, outputs.quarantine, FILE_SCHEMA)
     return docs.select(*FILE_RESULT_COLUMNS).unionByName(bad.select(*FILE_RESULT_COLUMNS))
