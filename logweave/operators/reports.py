@@ -232,3 +232,41 @@ def late_rows(rows: DataFrame, size: str = "600 seconds", time_col: str = "time"
     return rows.join(marks, "batch_id").where(F.col("watermark").isNotNull()).withColumn(
         "window_end", w_end
     ).where(F.col("window_end") <= F.col("watermark"))
+
+
+def quarantine_rate_by_hour(docs: DataFrame) -> DataFrame:
+    """Share of routed lines that failed to parse, per collection and arrival hour.
+
+    ``docs`` is the output of the document parser with the record ``timestamp``.
+    """
+    return docs.groupBy("collection", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_routed"),
+        F.count("error").alias("n_failed"),
+        (F.count("error") / F.count(F.lit(1))).alias("failed_share"),
+    )
+
+
+def partition_throughput(records: DataFrame) -> DataFrame:
+    """Records, bytes and the largest single-batch read per Kafka partition and arrival hour.
+
+    Each record counts once, in the hour of its broker timestamp; the
+    per-batch figure counts what each micro-batch read, replays included, and
+    is what a per-partition rate cap must allow for.
+    """
+    per_batch = records.groupBy("topic", "partition", "batch_id").agg(
+        F.count_distinct("offset").alias("_read"),
+        F.date_trunc("hour", F.min("timestamp")).alias("hour"),
+    )
+    peaks = per_batch.groupBy("topic", "partition", "hour").agg(F.max("_read").alias("max_batch_records"))
+    once = records.groupBy("topic", "partition", "offset").agg(
+        F.any_value("timestamp", True).alias("timestamp"),
+        F.max(F.octet_length("value")).alias("_bytes"),
+    )
+    hourly = once.groupBy("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    return hourly.join(peaks, ["topic", "partition", "hour"], "left").select(
+        "topic", "partition", "hour", "n_records", "bytes",
+        F.coalesce("max_batch_records", F.lit(0)).alias("max_batch_records"),
+    )

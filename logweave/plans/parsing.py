@@ -232,3 +232,8 @@ FROM log_lines GROUP BY file_path"""
 
 COUNTRY_ERRORS_SQL = f"""WITH {REC}, {DREC}, {country_parsed('drec')}
 SELECT 'country' AS source, topic, "partition", "offset", error, line AS raw FROM country WHERE error IS NOT NULL"""
+
+
+def quarantine_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of routed lines that failed to parse, per collection and arrival hour."""
+    return reports.quarantine_rate_by_hour(json_documents(spark, folder, keep=["timestamp"]))

@@ -122,3 +122,18 @@ def test_document_store_rows_have_unique_ids(spark, folder, good):
     docs = rows.where("collection != 'kafka_offset'")
     assert docs.count() == len(good)
     assert rows.select("collection", "_id").distinct().count() == rows.count()
+
+
+def test_quarantine_rate(spark, folder):
+    docs = ref.expected_documents(folder)
+    ts = spark.read.parquet(f"{folder}/log_records.parquet").select("topic", "partition", "offset", "timestamp")
+    stamp = {(r.topic, r.partition, r.offset): r.timestamp for r in ts.collect()}
+    want = {}
+    for (collection, t, p, o), (_, _, err) in docs.items():
+        hour = stamp[(t, p, o)].replace(minute=0, second=0, microsecond=0)
+        w = want.setdefault((collection, hour), [0, 0])
+        w[0] += 1
+        w[1] += err is not None
+    got = {(r.collection, r.hour): (r.n_routed, r.n_failed, r.failed_share)
+           for r in parsing.quarantine_rate_by_hour(spark, folder).collect()}
+    assert got == {k: (n, f, f / n) for k, (n, f) in want.items()}
