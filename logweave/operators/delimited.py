@@ -31,10 +31,13 @@ def _field(i: int) -> Column:
     return F.get(F.col("_fields"), i)
 
 
-def parse_country_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lenient country parse of a ``line`` column; adds the six fields and ``error``."""
+def parse_country_lines(lines: DataFrame, line_col: str = "line", tz: str = "UTC") -> DataFrame:
+    """Lenient country parse of a ``line`` column; adds the six fields and ``error``.
+
+    The time field is local time in ``tz``.
+    """
     df = lines.withColumn("_fields", comma_fields(F.col(line_col)))
-    time = leading_stamp(F.coalesce(_field(0), F.lit("")))
+    time = leading_stamp(F.coalesce(_field(0), F.lit("")), tz)
     number = parse_integer(java_trim(_field(5)), "bigint")
     server = parse_integer(java_trim(_field(6)), "int")
     df = df.select(
@@ -60,10 +63,11 @@ def parse_country_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.select(*lines.columns, *out, "error")
 
 
-def parse_country_logs(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+def parse_country_logs(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = (),
+                       tz: str = "UTC") -> DataFrame:
     """Lenient parse of the distinct records whose line contains 'country'."""
     lines = distinct_lines(records, lambda line: line.contains(F.lit(COUNTRY_FILTER)), keep=keep, first=first)
-    return parse_country_lines(lines)
+    return parse_country_lines(lines, tz=tz)
 
 
 def good_country_rows(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
@@ -89,9 +93,9 @@ def _strict(lines: DataFrame, columns: list[tuple[str, Column]], fail: bool, lin
     return df
 
 
-def _country_columns() -> list[tuple[str, Column]]:
+def _country_columns(tz: str = "UTC") -> list[tuple[str, Column]]:
     return [
-        ("time", exact_stamp(_field(0))),
+        ("time", exact_stamp(_field(0), tz)),
         ("user_id", _field(2)),
         ("country", _field(3)),
         ("city", _field(4)),
@@ -100,9 +104,9 @@ def _country_columns() -> list[tuple[str, Column]]:
     ]
 
 
-def _login_columns() -> list[tuple[str, Column]]:
+def _login_columns(tz: str = "UTC") -> list[tuple[str, Column]]:
     return [
-        ("time", exact_stamp(_field(0))),
+        ("time", exact_stamp(_field(0), tz)),
         ("server", parse_integer(java_trim(_field(2)), "int")),
         ("user_id", parse_integer(java_trim(_field(3)), "int")),
         ("channel", parse_integer(java_trim(_field(4)), "int")),
@@ -117,24 +121,24 @@ COUNTRY_COLUMNS = ["time", "user_id", "country", "city", "number", "server"]
 LOGIN_COLUMNS = ["time", "server", "user_id", "channel", "level", "vip", "mcc", "ip"]
 
 
-def country_table(records: DataFrame) -> DataFrame:
+def country_table(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Strict typed country table; the query fails on the first line that breaks a rule."""
     lines = distinct_lines(records, lambda line: line.contains(F.lit(COUNTRY_FILTER)))
-    return _strict(lines, _country_columns(), True, "line").select(*COUNTRY_COLUMNS)
+    return _strict(lines, _country_columns(tz), True, "line").select(*COUNTRY_COLUMNS)
 
 
 def login_lines(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
     return distinct_lines(records, lambda line: line.contains(F.lit(LOGIN_FILTER)), keep=keep, first=first)
 
 
-def login_table(records: DataFrame) -> DataFrame:
+def login_table(records: DataFrame, tz: str = "UTC") -> DataFrame:
     """Strict typed login table; the query fails on the first line that breaks a rule."""
-    return _strict(login_lines(records), _login_columns(), True, "line").select(*LOGIN_COLUMNS)
+    return _strict(login_lines(records), _login_columns(tz), True, "line").select(*LOGIN_COLUMNS)
 
 
-def checked_login_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def checked_login_lines(lines: DataFrame, line_col: str = "line", tz: str = "UTC") -> DataFrame:
     """Strict login parse that keeps every line and flags it with ``_ok``."""
-    return _strict(lines, _login_columns(), False, line_col)
+    return _strict(lines, _login_columns(tz), False, line_col)
 
 
 def good_login_rows(records: DataFrame, keep: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:

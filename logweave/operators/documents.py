@@ -34,8 +34,9 @@ def envelopes(records: DataFrame, routes: Sequence[Route], keep: Sequence[str] =
     return split_envelope(route_logs(records, routes, keep), routes)
 
 
-def with_log_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("log_date", leading_stamp(F.col("prefix")))
+def with_log_date(df: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add ``log_date``: the stamp that starts the text before the marker, local time in ``tz``."""
+    return df.withColumn("log_date", leading_stamp(F.col("prefix"), tz))
 
 
 def with_payload_json(df: DataFrame) -> DataFrame:
@@ -91,26 +92,22 @@ def build_documents(parsed: DataFrame) -> DataFrame:
     ).drop("_entries")
 
 
-def parse_json_logs(records: DataFrame, routes: Sequence[Route], keep: Sequence[str] = ()) -> DataFrame:
+def parse_json_logs(records: DataFrame, routes: Sequence[Route], keep: Sequence[str] = (),
+                    tz: str = "UTC") -> DataFrame:
     """The login or online document of every routed record, or why it fails.
 
     Columns: collection, topic, partition, offset, log_date, doc, error, line
-    and the ``keep`` columns of the records.
+    and the ``keep`` columns of the records. Stamps are local time in ``tz``.
     """
     env = envelopes(records, routes, keep)
-    parsed = with_payload_json(with_log_date(env))
+    parsed = with_payload_json(with_log_date(env, tz))
     return build_documents(parsed).select("collection", *KEY, *keep, "log_date", "doc", "error", "line")
 
 
-def parse_json_lines(lines: DataFrame, routes: Sequence[Route], keep: Sequence[str] = ()) -> DataFrame:
+def parse_json_lines(lines: DataFrame, routes: Sequence[Route], keep: Sequence[str] = (),
+                     tz: str = "UTC") -> DataFrame:
     """Like :func:`parse_json_logs` for lines that are already text and need no de-duplication."""
     env = split_envelope(route_lines(lines, routes), routes)
-    parsed = with_payload_json(with_log_date(env))
+    parsed = with_payload_json(with_log_date(env, tz))
     return build_documents(parsed).select("collection", *keep, "log_date", "doc", "error", "line")
 
-
-def good_documents(docs: DataFrame) -> DataFrame:
-    """Documents without error, with the player id and top-level server as columns."""
-    return docs.where(F.col("error").isNull()).withColumn(
-        "player_id", F.variant_get(F.col("doc"), "$.playerId", "string")
-    )

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logweave.functions import json as J
 from logweave.operators import delimited, documents, records as rec, reports
 from logweave.plans.sql_fragments import DREC, REC, country_parsed, decoded, fields, lead_ts
 from logweave.plans.tables import lines, records, routes

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logweave.operators import delimited, records as rec, reports, rollups
+from logweave.operators import delimited, reports, rollups
 from logweave.plans.sql_fragments import DREC, REC, country_parsed, login_parsed, window_start
 from logweave.plans.tables import lines, records, routes
 

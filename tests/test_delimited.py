@@ -86,3 +86,10 @@ def test_tokenize_rules(spark):
     tokens = [r.token for r in delimited.tokenize(lines).collect()]
     assert sorted(tokens) == sorted(["a", "b", "", "c", "", " x ", "\r"])
     assert all(r.one == "1" for r in delimited.tokenize(lines).collect())
+
+
+def test_stamps_in_another_zone(spark):
+    recs = _records(spark, [f"{TS},country,u1,C1,T2,5,3"])
+    row = delimited.parse_country_logs(recs, tz="Asia/Shanghai").first()
+    assert row.time == dt.datetime(2018, 3, 16, 10, 35)
+    assert delimited.country_table(recs, tz="Asia/Shanghai").first().time == dt.datetime(2018, 3, 16, 10, 35)

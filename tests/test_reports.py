@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from logweave.operators.reports import heavy_hitters
 from logweave.plans import parsing
