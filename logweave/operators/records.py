@@ -100,9 +100,10 @@ def first_rows(records: DataFrame, order: Sequence[str] = ("batch_id", *RECORD_K
 
     Planned as a per-partition top-n followed by a merge; nothing is sorted in full.
     """
+    # Copies of a record tie on the order; a copy with a value sorts first.
     return (
         records.select(*order, decode_utf8("value").alias("value"))
-        .orderBy(*[F.col(c).asc() for c in order])
+        .orderBy(*[F.col(c).asc() for c in order], F.col("value").asc_nulls_last())
         .limit(n)
     )
 
