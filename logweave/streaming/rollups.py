@@ -78,8 +78,8 @@ def run_country_job(
         .option("checkpointLocation", detail.checkpoint).outputMode("append").trigger(**trig).start()
     )
     parsed2 = parse_country_lines(_selected_lines(spark, source, COUNTRY_FILTER))
-    good = parsed2.where(F.col("error").isNull()).withWatermark("time", delay)
-    rolled = windowed_country_count(good, size)
+    good = parsed2.where(F.col("error").isNull())
+    rolled = windowed_country_count(good, size, delay=delay)
     writer = (
         rolled.writeStream.format("parquet").option("path", rollup.output)
         .option("checkpointLocation", rollup.checkpoint).outputMode("append").trigger(**trig)
@@ -99,8 +99,8 @@ def run_login_window_stream(
 ) -> StreamingQuery:
     """Login counts per event-time window, server and level, each window emitted once it closes."""
     checked = checked_login_lines(_selected_lines(spark, source, LOGIN_FILTER))
-    good = checked.where(F.col("_ok")).select(*KEY, *LOGIN_COLUMNS).withWatermark("time", delay)
-    rolled = windowed_login_count(good, size)
+    good = checked.where(F.col("_ok")).select(*KEY, *LOGIN_COLUMNS)
+    rolled = windowed_login_count(good, size, delay=delay)
     writer = (
         rolled.writeStream.format("parquet").option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint).outputMode("append")
