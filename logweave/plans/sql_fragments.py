@@ -104,12 +104,12 @@ country AS (
   FROM cp)"""
 
 
-def login_parsed(source: str) -> str:
-    """Strict login parse of the lines of ``source`` holding ',login,'; ok flags a good line."""
+def login_parsed(source: str, extra: str = "") -> str:
+    """Strict login parse of the lines of ``source`` holding ',login,'; good_login keeps the good ones."""
     f = fields("line")
     return f"""lf AS (SELECT *, {f} AS fl FROM {source} WHERE contains(line, ',login,')),
 login AS (
-  SELECT topic, "partition", "offset", line,
+  SELECT topic, "partition", "offset"{extra}, line,
          {exact_ts('fl[1]')} AS time,
          {int_of(jtrim('fl[3]'), 'INTEGER')} AS server,
          {int_of(jtrim('fl[4]'), 'INTEGER')} AS user_id,
