@@ -211,16 +211,26 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
                       "modified")
 
 
-def batch_watermarks(rows: DataFrame, time_col: str = "time", delay: str = WATERMARK_DELAY) -> DataFrame:
+def batch_watermarks(rows: DataFrame, time_col: str = "time", delay: str = WATERMARK_DELAY,
+                     chunk: int = 1024) -> DataFrame:
     """Watermark each micro-batch runs with: the latest time of earlier batches minus the delay.
 
     ``rows`` carries ``batch_id``; the first batch has no watermark. The
-    per-batch summary holds one row per batch.
+    running maximum is taken within chunks of ``chunk`` consecutive batches,
+    and a running maximum over the chunk summaries carries it across chunks,
+    so no single task orders every batch.
     """
-    per_batch = rows.groupBy("batch_id").agg(F.max(time_col).alias("_max"))
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        "batch_id", (F.max("_max").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark")
+    per_batch = rows.groupBy("batch_id").agg(F.max(time_col).alias("_max")).withColumn(
+        "_chunk", F.floor(F.col("batch_id") / F.lit(chunk)).cast("bigint")
+    )
+    earlier = Window.partitionBy("_chunk").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = per_batch.withColumn("_within", F.max("_max").over(earlier))
+    chunks = per_batch.groupBy("_chunk").agg(F.max("_max").alias("_chunk_max"))
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select("_chunk", F.max("_chunk_max").over(before).alias("_carried"))
+    return within.join(carried, "_chunk").select(
+        "batch_id",
+        (F.greatest("_within", "_carried") - F.expr(f"INTERVAL {delay}")).alias("watermark"),
     )
 
 

@@ -96,3 +96,20 @@ def test_utf8_decoding_matches_python(spark):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, v binary")
     got = {r.i: r.s for r in df.select("i", decode_utf8("v").alias("s")).collect()}
     assert all(got[i] == s.decode("utf-8", "replace") for i, s in enumerate(samples))
+
+
+def test_batch_watermarks_across_chunks(spark):
+    import datetime as dt
+
+    from logweave.operators.reports import batch_watermarks
+
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(b, t0 + dt.timedelta(minutes=(b * 7) % 50)) for b in range(40)]
+    df = spark.createDataFrame(rows, "batch_id bigint, time timestamp")
+    want, top = {}, None
+    for b, t in rows:
+        want[b] = None if top is None else top - dt.timedelta(minutes=10)
+        top = t if top is None else max(top, t)
+    for chunk in (1, 3, 1024):
+        got = {r.batch_id: r.watermark for r in batch_watermarks(df, chunk=chunk).collect()}
+        assert got == want
