@@ -93,3 +93,12 @@ def test_stamps_in_another_zone(spark):
     row = delimited.parse_country_logs(recs, tz="Asia/Shanghai").first()
     assert row.time == dt.datetime(2018, 3, 16, 10, 35)
     assert delimited.country_table(recs, tz="Asia/Shanghai").first().time == dt.datetime(2018, 3, 16, 10, 35)
+
+
+def test_overflowing_total_is_an_error(spark):
+    from logweave.operators.rollups import country_count
+
+    big = 2**63 - 1
+    recs = _records(spark, [f"{TS},country,u1,C1,T2,{big},3", f"{TS},country,u2,C1,T2,{big},3"])
+    with pytest.raises(PySparkException):
+        country_count(delimited.good_country_rows(recs)).collect()
