@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every logweave job relies on. Times in the logs are UTC, JSON
 # payloads may repeat a key (the last one wins), outputs written per
@@ -80,3 +80,17 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the checkpoint files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

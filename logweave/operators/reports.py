@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.config import ensure_checkpoint_dir
+from logweave.config import checkpointed
 from logweave.functions import json as J
 from logweave.operators.records import KEY
 from logweave.specs import WATERMARK_DELAY
@@ -107,8 +107,7 @@ def heavy_hitters(values: DataFrame, col: str, support: float = 0.01, error: flo
     sketch = values.select(F.col(col).cast("string").alias("value")).mapInPandas(
         _misra_gries(counters), "value string, n long"
     )
-    ensure_checkpoint_dir(values.sparkSession)
-    merged = sketch.groupBy("value").agg(F.sum("n").alias("n")).checkpoint()
+    merged = checkpointed(sketch.groupBy("value").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("value").isNull()).select(F.max("n")).scalar()
     return merged.where(
         F.col("value").isNotNull() & (F.col("n") >= (F.lit(support - error) * total))
