@@ -9,14 +9,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every logweave job relies on. Times in the logs are UTC, JSON
-# payloads may repeat a key (the last one wins), outputs written per
-# micro-batch are replaced partition by partition, and an overflowing sum is
-# an error rather than a wrapped value.
+# payloads may repeat a key (the last one wins), and an overflowing sum is an
+# error rather than a wrapped value. Writers that replace single partitions
+# say so on the write itself.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
