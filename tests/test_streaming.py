@@ -97,3 +97,32 @@ def test_parsing_plans_stay_in_the_jvm(spark):
         assert node not in plan
     # One shuffle: the de-duplication of records; routing and parsing are narrow.
     assert plan.count("Exchange (") == 1
+
+
+def test_replay_filter_with_small_offset_ranges(spark):
+    from logweave.sources.records import read_topics
+    from logweave.streaming.replay import drop_replayed
+
+    root = tempfile.mkdtemp(prefix="ranges-")
+    batches = [
+        [_country(o, "10:00:00", o) for o in (1, 2, 3, 5, 8)],
+        [_country(o, "10:00:00", o) for o in (5, 8, 9, 10, 10, 13)],
+        [_country(o, "10:00:00", o) for o in (10, 13, 14, 16, 17)],
+    ]
+    _write_batches(spark, f"{root}/in", batches)
+    first = {}
+    for b, rows in enumerate(batches):
+        for r in rows:
+            first.setdefault(r[4], b)
+    out = f"{root}/out"
+    records = drop_replayed(read_topics(spark, StoredRecords(f"{root}/in")), range_size=3)
+
+    def keep(batch, batch_id):
+        batch.withColumn("read_in", F.lit(batch_id)).write.mode("append").parquet(out)
+
+    q = records.writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/ck") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    got = {r.offset: r.read_in for r in spark.read.parquet(out).collect()}
+    assert got == first
+    assert spark.read.parquet(out).count() == len(first)
