@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweave.config import checkpointed
 from logweave.operators import delimited, reports, rollups
 from logweave.plans.sql_fragments import DREC, REC, country_parsed, login_parsed, window_start
 from logweave.plans.tables import lines, records, routes
@@ -58,7 +59,9 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Each record counts at the first batch that read it.
     """
-    good = delimited.good_country_rows(records(spark, folder), first=["batch_id"])
+    # The good lines feed both the per-batch watermarks and the late check;
+    # checkpointing them once avoids reading and de-duplicating the records twice.
+    good = checkpointed(delimited.good_country_rows(records(spark, folder), first=["batch_id"]))
     late = reports.late_rows(good, "600 seconds", "time")
     return late.select(*KEY, "batch_id", "time", "window_end", "watermark")
 
