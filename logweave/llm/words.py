@@ -56,7 +56,8 @@ class Words:
     """The words of consecutive texts.
 
     ``starts`` and ``ends`` are byte positions in ``data``; the words of text ``i`` are
-    ``bounds[i]:bounds[i + 1]``.
+    ``bounds[i]:bounds[i + 1]``. ``summed`` holds the running byte hash that gives the hash of any
+    stretch of bytes.
     """
 
     data: np.ndarray
@@ -64,6 +65,7 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    summed: np.ndarray
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
@@ -73,7 +75,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
         data = _LOWER[data]
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
-        return Words(data, none, none, np.zeros(len(offsets), dtype=np.int64), none.astype(np.uint64))
+        return Words(data, none, none, np.zeros(len(offsets), dtype=np.int64), *[none.astype(np.uint64)] * 2)
     inside = ~_SPACE[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
@@ -86,7 +88,14 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     summed = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, n), out=summed[1:])
     hashes = mix((summed[ends] - summed[starts]) * _power_table(_BASE_INVERSE, n)[starts])
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes, summed)
+
+
+def prefix_hashes(words: Words, length: int) -> np.ndarray:
+    """A hash of the first ``length`` bytes of each word."""
+    ends = np.minimum(words.ends, words.starts + length)
+    start_powers = _power_table(_BASE_INVERSE, len(words.data))[words.starts]
+    return mix((words.summed[ends] - words.summed[words.starts]) * start_powers, length)
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
