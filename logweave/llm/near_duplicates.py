@@ -14,7 +14,8 @@ documents differ in few of these symbols, so signatures are joined by Hamming di
 3. Under each key every document is compared with one hub, the document with the fewest
    shingles of its own, which is nearest to the common original. This connects a family
    with one comparison per member. Only members that are still apart from the hub are compared with
-   the others under their keys.
+   the others under their keys, and only where the shingles that each shares with the hub, and
+   with any other document, leave room for a link.
 4. Every link is confirmed on the full shingle sets. Groups are the connected components.
 
 Texts with equal shingle sets are joined as one text, whatever their number.
@@ -124,16 +125,31 @@ def _distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda total, n: total + n)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many shingles the documents ``a`` and ``b`` of each pair share, and have in total."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", common.alias("common"), (F.size("a_set") + F.size("b_set")).alias("total"))
-        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent)
-        .select("a", "b")
+    sized = (F.size("a_set") + F.size("b_set")).alias("total")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), sized)
+
+
+def _similar(common: Column, total: Column, percent: int) -> Column:
+    """Whether two sets with ``common`` shared members and ``total`` in both reach the similarity."""
+    return common * 100 >= (total - common) * percent
+
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out documents with too many shingles of their ``own`` to be linked with any other."""
+    own = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
+        .where("documents = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    )
+    size = F.size("shingles")
+    return stored(
+        sets.join(own, "doc_id", "left").na.fill(0, ["own"]).where((size - F.col("own")) * 100 >= size * percent),
+        "linkable",
     )
 
 
@@ -148,43 +164,43 @@ def near_duplicate_links(docs: DataFrame, texts: DataFrame, percent: int, max_di
     members = stored(indexed.join(shared, "key", "left_semi"), "members")
     near = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = stored(map_batches(near, _set_rows, "doc_id long, shingles array<long>, signature array<long>"), "sets")
+    # What only a removed document shared is a document's own in the second count.
+    linkable = _linkable(_linkable(sets, percent).drop("own"), percent)
 
-    own = (
-        sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"))
-        .where("documents = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    )
     size = F.size("shingles")
-    linkable = stored(
-        sets.join(own, "doc_id", "left").na.fill(0, ["own"])
-        .where((size - F.col("own")) * 100 >= size * percent)
-        .withColumn("own_share", F.col("own") / size),
-        "linkable",
-    )
-    profile = linkable.select("doc_id", "own_share", "signature", size.alias("size"))
-    buckets = members.join(linkable.select("doc_id", "own_share"), "doc_id")
+    profile = linkable.select("doc_id", "own", "signature", size.alias("size"))
+    buckets = members.join(profile.select("doc_id", (F.col("own") / F.col("size")).alias("own_share")), "doc_id")
     hubs = buckets.groupBy("key").agg(F.min(F.struct("own_share", "doc_id"))["doc_id"].alias("hub"))
-    to_hub = buckets.join(hubs, "key").where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    links = stored(_confirmed(to_hub.distinct(), linkable, percent), "hub-links")
+    placed = stored(buckets.join(hubs, "key").select("key", "doc_id", "hub"), "placed")
+    to_hub = placed.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    compared = stored(_compared(to_hub, linkable), "compared")
+    links = compared.where(_similar(F.col("common"), F.col("total"), percent)).select("a", "b")
 
-    labels = connected_components(links)
+    labels = connected_components(links).withColumnRenamed("node", "doc_id")
     labelled = stored(
-        profile.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("label", F.coalesce("component", "doc_id")).drop("component", "own_share"),
+        profile.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).drop("component"),
         "labelled",
     )
-    inside = buckets.select("key", "doc_id").join(labelled, "doc_id")
-    home = hubs.join(labelled.select(F.col("doc_id").alias("hub"), F.col("label").alias("home")), "hub").select("key", "home")
-    apart = inside.join(home, "key").where("label != home").drop("home")
-    a, b = apart.alias("x"), inside.alias("y")
-    rest = a.join(
-        b,
+    with_hub = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("common").alias("hub_common"))
+    homes = labelled.select(F.col("doc_id").alias("hub"), F.col("label").alias("home"))
+    inside = stored(
+        placed.join(labelled, "doc_id").join(homes, "hub").join(with_hub, ["doc_id", "hub"], "left")
+        .withColumn("hub_common", F.coalesce("hub_common", "size"))
+        .withColumn("other", F.greatest(F.lit(0), F.col("size") - F.col("own") - F.col("hub_common"))),
+        "inside",
+    )
+    x, y = inside.where("label != home").alias("x"), inside.alias("y")
+    # Two documents share no more than each shares with the hub, and what else they share with any.
+    most = F.least("x.hub_common", "y.hub_common") + F.least("x.other", "y.other")
+    rest = x.join(
+        y,
         (F.col("x.key") == F.col("y.key"))
         & (F.col("x.label") != F.col("y.label"))
-        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+        & _similar(F.least(most, "x.size", "y.size"), F.col("x.size") + F.col("y.size"), percent)
         & (_distance(F.col("x.signature"), F.col("y.signature")) <= max_distance),
     ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    return links.union(_confirmed(rest.distinct(), linkable, percent))
+    further = _compared(rest.distinct(), linkable).where(_similar(F.col("common"), F.col("total"), percent))
+    return links.union(further.select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, max_distance: int = MAX_DISTANCE) -> DataFrame:
