@@ -135,7 +135,10 @@ def type_name(v: Column) -> Column:
         .when(s == F.lit("BOOLEAN"), F.lit("boolean"))
         .when(s == F.lit("STRING"), F.lit("string"))
         .when(s.isin(*_INTEGER_TYPES), F.lit("integer"))
-        .when(s.startswith("DECIMAL") & s.endswith(",0)"), F.lit("integer"))
+        # A whole number that fits 64 bits is a decimal only if it was written with a fraction or exponent.
+        .when(
+            s.startswith("DECIMAL") & s.endswith(",0)") & F.try_variant_get(v, "$", "bigint").isNull(), F.lit("integer")
+        )
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
         .when(s.startswith("TIMESTAMP") | (s == F.lit("DATE")), F.lit("timestamp"))
         .otherwise(F.lower(s))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _LEADING_STAMP = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})"
-_EXACT_STAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+_EXACT_STAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _in_zone(wall: Column, tz: str) -> Column:

@@ -127,7 +127,7 @@ def record_status(records: DataFrame, topics: Sequence[str] = TOPICS) -> DataFra
         F.when(F.col("value").isNull(), F.lit(None))
         .when(~is_valid_utf8("value"), F.lit("bad_utf8"))
         .when(~F.col("topic").isin(*topics), F.lit("unknown_topic"))
-        .when(decode_utf8("value").rlike(r"^[ \t\r]*$"), F.lit("blank"))
+        .when(decode_utf8("value").rlike(r"^[ \t\r]*\z"), F.lit("blank"))
         .otherwise(F.lit("ok"))
         .alias("status"),
     )

@@ -35,7 +35,8 @@ def with_player(docs: DataFrame) -> DataFrame:
 
 
 def good(docs: DataFrame, collection: str | None = None) -> DataFrame:
-    g = docs.where(F.col("error").isNull())
+    # A generator keeps Spark from copying the parse into every later filter and column.
+    g = docs.select(F.inline(F.array(F.struct(*docs.columns)))).where(F.col("error").isNull())
     if collection is not None:
         g = g.where(F.col("collection") == F.lit(collection))
     return with_player(g)
@@ -115,8 +116,11 @@ def heavy_hitters(values: DataFrame, col: str, support: float = 0.01, error: flo
 
 
 def approx_heavy_players(docs: DataFrame, support: float = 0.01) -> DataFrame:
-    """Players behind at least ``support`` of the good documents, bounded memory."""
-    g = good(docs).where(F.col("player_id").isNotNull()).select("player_id")
+    """Players behind at least ``support`` of the good documents, bounded memory.
+
+    Documents without a player count towards the total.
+    """
+    g = good(docs).select("player_id")
     hh = heavy_hitters(g, "player_id", support)
     return hh.select("player_id", F.col("n").alias("n_docs"), "share")
 
@@ -165,7 +169,8 @@ def route_volume_by_hour(docs: DataFrame) -> DataFrame:
 
 def document_key_profile(docs: DataFrame) -> DataFrame:
     """Per collection and top-level key: documents carrying it, nulls, value types."""
-    g = docs.where(F.col("error").isNull())
+    # A generator keeps Spark from copying the parse into every later filter and column.
+    g = docs.select(F.inline(F.array(F.struct(*docs.columns)))).where(F.col("error").isNull())
     entries = g.select("collection", F.explode(J.as_entries(F.col("doc"))).alias("key_name", "v"))
     typed = entries.select("collection", "key_name", F.is_variant_null("v").alias("_null"),
                            J.type_name(F.col("v")).alias("_type"))
@@ -201,7 +206,7 @@ def file_line_stats(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(v.contains(" ERROR ")).alias("n_error"),
         F.count_if(v.startswith("\tat ")).alias("n_trace"),
-        F.count_if(v.rlike(r"^[ \t\r]*$")).alias("n_blank"),
+        F.count_if(v.rlike(r"^[ \t\r]*\z")).alias("n_blank"),
         F.sum(F.octet_length(v)).cast("bigint").alias("bytes"),
         F.max("modified").alias("modified"),
     )
@@ -259,12 +264,12 @@ def partition_throughput(records: DataFrame) -> DataFrame:
     """Records, bytes and the largest single-batch read per Kafka partition and arrival hour.
 
     Each record counts once, in the hour of its broker timestamp; the
-    per-batch figure counts what each micro-batch read, replays included, and
+    per-batch figure counts what each micro-batch read of that hour, replays included, and
     is what a per-partition rate cap must allow for.
     """
-    per_batch = records.groupBy("topic", "partition", "batch_id").agg(
-        F.count_distinct("offset").alias("_read"),
-        F.date_trunc("hour", F.min("timestamp")).alias("hour"),
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    per_batch = records.groupBy("topic", "partition", "batch_id", hour).agg(
+        F.count_distinct("offset").alias("_read")
     )
     peaks = per_batch.groupBy("topic", "partition", "hour").agg(F.max("_read").alias("max_batch_records"))
     once = records.groupBy("topic", "partition", "offset").agg(

@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 
 from logweave.specs import DEFAULT_ROUTES, Route
 
-# A route table is configuration; anything larger is a mistake, not data.
-MAX_ROUTES = 1000
-
 
 def load_routes(routes_df: DataFrame) -> tuple[Route, ...]:
     """Read a route table (route, filter_text, split_regex, collection)."""
-    rows = routes_df.select("route", "filter_text", "split_regex", "collection").limit(MAX_ROUTES + 1).collect()
-    if len(rows) > MAX_ROUTES:
-        raise ValueError(f"route table has more than {MAX_ROUTES} rows")
+    rows = routes_df.select("route", "filter_text", "split_regex", "collection").collect()
     return tuple(Route(r.route, r.filter_text, r.split_regex, r.collection) for r in sorted(rows, key=lambda r: r.route))
 
 

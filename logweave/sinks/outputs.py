@@ -110,20 +110,19 @@ def publish_records(records: DataFrame, sink: KafkaSink | ParquetSink, topic: st
 def replace_table(df: DataFrame, path: str, version: str) -> str:
     """Write a new version of a table, then switch readers to it in one step.
 
-    Versions live side by side under ``path``; the small ``_current`` marker
-    names the live one and is written only after the version is complete, so a
-    reader sees either the old table or the new one, never a mix.
+    Versions live side by side under ``path``. Each switch adds a small marker that names the live
+    one, and is written only after the version is complete. No marker is ever replaced: a
+    switch that fails leaves the old table readable.
     """
     target = f"{path.rstrip('/')}/version={version}"
     df.write.mode("overwrite").parquet(target)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/_current"
-    )
+    marker = df.sparkSession.range(1).select(F.unix_micros(F.current_timestamp()).alias("at"), F.lit(version).alias("version"))
+    marker.coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/_current")
     return target
 
 
 def read_current(spark, path: str) -> DataFrame:
     """The live version of a table written with :func:`replace_table`."""
-    version = spark.read.text(f"{path.rstrip('/')}/_current").first()[0]
+    markers = spark.read.schema("at long, version string").json(f"{path.rstrip('/')}/_current")
+    version = markers.agg(F.max_by("version", "at")).first()[0]
     return spark.read.parquet(f"{path.rstrip('/')}/version={version}")

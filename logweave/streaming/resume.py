@@ -10,18 +10,15 @@ from logweave.operators.documents import parse_json_logs
 from logweave.sinks.outputs import ParquetSink, write_documents
 from logweave.sources.records import KafkaSource, StoredRecords, assign_options, read_topics
 from logweave.specs import DEFAULT_ROUTES, TRIGGER_INTERVAL
-from logweave.streaming.replay import drop_replayed
+from logweave.streaming.replay import once
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
-# A start-offset table has one row per partition; beyond this it is not one.
-MAX_START_ROWS = 100_000
-
 
 def run_topic_copy(spark: SparkSession, source: KafkaSource | StoredRecords, output: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Copy each record of the listed topics once to a Parquet table."""
-    records = drop_replayed(read_topics(spark, source).select(*RECORD_COLUMNS))
+    records = once(read_topics(spark, source).select(*RECORD_COLUMNS), source)
     return (
         records.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})).start()
@@ -37,9 +34,7 @@ def seeded_records(spark: SparkSession, source: KafkaSource | StoredRecords, sta
     Partitions without a start row are not read.
     """
     if isinstance(source, KafkaSource):
-        rows = starts.select("topic", "partition", "start_offset").limit(MAX_START_ROWS + 1).collect()
-        if len(rows) > MAX_START_ROWS:
-            raise ValueError("start-offset table is larger than one row per partition")
+        rows = starts.select("topic", "partition", "start_offset").collect()
         opts = assign_options([(r.topic, r.partition, r.start_offset) for r in rows], source)
         stream = spark.readStream.format("kafka").options(**opts).load()
         return stream.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"])
@@ -51,8 +46,8 @@ def seeded_records(spark: SparkSession, source: KafkaSource | StoredRecords, sta
 def run_seeded_copy(spark: SparkSession, source: KafkaSource | StoredRecords, starts: DataFrame, output: str,
                     checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a new checkpoint whose first batch begins at the resolved offsets."""
-    records = drop_replayed(
-        seeded_records(spark, source, starts).select("topic", "partition", "offset", "start_offset", "value")
+    records = once(
+        seeded_records(spark, source, starts).select("topic", "partition", "offset", "start_offset", "value"), source
     )
     return (
         records.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
@@ -68,7 +63,7 @@ def run_document_writes(spark: SparkSession, source: KafkaSource | StoredRecords
     ``writes_per_batch`` above one writes every batch again, as a retried task
     would; the output stays one copy per record.
     """
-    records = drop_replayed(read_topics(spark, source))
+    records = once(read_topics(spark, source), source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = parse_json_logs(batch, routes).where(F.col("error").isNull())

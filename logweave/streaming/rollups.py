@@ -26,7 +26,7 @@ from logweave.operators.rollups import country_count, windowed_country_count, wi
 from logweave.sinks.outputs import write_aggregates, write_batch_partition
 from logweave.sources.records import KafkaSource, StoredRecords, read_topics
 from logweave.specs import COUNTRY_FILTER, LOGIN_FILTER, TRIGGER_INTERVAL, WATERMARK_DELAY
-from logweave.streaming.replay import drop_replayed
+from logweave.streaming.replay import once
 
 
 # A line is late when its window ended at or before the watermark of its own
@@ -44,7 +44,7 @@ def _selected_lines(spark: SparkSession, source: KafkaSource | StoredRecords, te
     lines = records.select(*KEY, "timestamp", *extra, decode_utf8("value").alias("line")).where(
         F.col("line").contains(F.lit(text))
     )
-    return drop_replayed(lines)
+    return once(lines, source)
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,13 @@
 """Approximate reports within their stated bounds; exact ones against brute force."""
 
+import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from logweave.operators.reports import heavy_hitters
 from logweave.plans import parsing
+from logweave.specs import RECORD_SCHEMA
 from tests import json_rules as ref
 from tests.conftest import data_dir
 
@@ -113,3 +116,22 @@ def test_batch_watermarks_across_chunks(spark):
     for chunk in (1, 3, 1024):
         got = {r.batch_id: r.watermark for r in batch_watermarks(df, chunk=chunk).collect()}
         assert got == want
+
+
+def test_peak_counts_a_batch_in_each_hour(spark):
+    from logweave.operators.reports import partition_throughput
+
+    rows = [(b"x", "part", 0, o, dt.datetime(2026, 3, 2, o // 10), 0) for o in range(30)]
+    got = partition_throughput(spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp, batch_id long"))
+    assert [r.max_batch_records for r in got.collect()] == [10, 10, 10]
+
+
+def test_stamps_and_blanks_are_exact(spark):
+    from logweave.functions.times import exact_stamp
+    from logweave.operators.records import record_status
+
+    stamps = spark.createDataFrame([("2026-03-02 10:00:00",), ("2026-03-02 10:00:00\r",), ("2026-03-02 10:00:00\n",)], "t string")
+    assert [r[0] is not None for r in stamps.select(exact_stamp(F.col("t"))).collect()] == [True, False, False]
+    rows = [(None, line, "part", 0, i, None, 0) for i, line in enumerate((b" \t\r", b"\n"))]
+    got = {r.offset: r.status for r in record_status(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()}
+    assert got == {0: "blank", 1: "ok"}

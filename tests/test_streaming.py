@@ -80,7 +80,7 @@ def test_restart_after_a_crash_adds_no_duplicates(spark):
     assert got.select("offset").distinct().count() == 11
     assert got.where(F.col("error") == "bad_json").count() == 1
     audit = spark.read.parquet(outputs.audit).orderBy("batch_id").collect()
-    assert [(a.last_offset, a.offset, a.n_records) for a in audit] == [(0, 4, 4), (4, 8, 4), (8, 11, 3)]
+    assert [(a.last_offset, a.offset, a.n_records) for a in audit] == [(0, 4, 4), (2, 8, 6), (8, 11, 3)]
 
 
 def _plan(df):
@@ -126,3 +126,17 @@ def test_replay_filter_with_small_offset_ranges(spark):
     got = {r.offset: r.read_in for r in spark.read.parquet(out).collect()}
     assert got == first
     assert spark.read.parquet(out).count() == len(first)
+
+
+def test_late_lower_offsets_are_delivered(spark):
+    from logweave.streaming.resume import run_topic_copy
+
+    root = tempfile.mkdtemp(prefix="interleaved-")
+    empty = (None, None, "part", 0, 200, None)
+    batches = [[_country(o, "10:00:00") for o in range(0, 100, 2)], [_country(o, "10:00:00") for o in range(1, 100, 2)],
+               [_country(o, "10:00:00") for o in range(50)] + [empty], [_country(200, "10:00:00"), empty]]
+    _write_batches(spark, f"{root}/in", batches)
+    run_topic_copy(spark, StoredRecords(f"{root}/in"), f"{root}/out", f"{root}/ck", {"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(f"{root}/out")
+    assert sorted(r.offset for r in got.where("value is not null").collect()) == [*range(100), 200]
+    assert got.where("value is null").count() == 1
