@@ -140,3 +140,12 @@ def test_late_lower_offsets_are_delivered(spark):
     got = spark.read.parquet(f"{root}/out")
     assert sorted(r.offset for r in got.where("value is not null").collect()) == [*range(100), 200]
     assert got.where("value is null").count() == 1
+
+
+def test_topics_are_read_from_a_table_of_several_files(spark):
+    from logweave.plans.jobs import read_topics
+
+    root = tempfile.mkdtemp(prefix="files-")
+    rows = spark.createDataFrame([(*_country(o, "10:00:00"), 0) for o in range(40)], RECORD_SCHEMA)
+    rows.repartition(4).write.parquet(f"{root}/log_records.parquet")
+    assert sorted(r.offset for r in read_topics(spark, root).collect()) == list(range(40))
