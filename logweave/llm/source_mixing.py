@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 4
     tokens = blocks.groupBy("mix_source").agg(F.sum("block_tokens").alias("tokens"))
     total = tokens.agg(F.sum("tokens")).first()[0] or 0
     tokens = stored(tokens.withColumn("all", F.lit(total)), "source-tokens")
-    exponent = temperature(tokens, evenness, most_repeats, budget_share)
+    exponent = temperature(tokens, evenness, most_repeats, budget_share) if total else 1.0
     power = F.pow(F.col("tokens") / F.col("all"), F.lit(exponent))
     scale = tokens.agg(F.sum(power)).first()[0] or 1.0
     due = tokens.select("mix_source", "tokens", (power / scale * total * budget_share).alias("due"))
