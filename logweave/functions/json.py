@@ -53,6 +53,17 @@ def value_text(v: Column) -> Column:
     )
 
 
+def id_text(v: Column, payload: Column) -> Column:
+    """The text of a playerId value ``v`` of ``payload``.
+
+    A variant drops the zero of ``1.0`` and the last digits of a very long integer, so numbers
+    that are not plain 64-bit integers are read from the payload again.
+    """
+    kind = F.schema_of_variant(v)
+    again = F.from_json(payload, f"{PLAYER_ID_KEY} string", STRICT_JSON_OPTIONS)[PLAYER_ID_KEY]
+    return F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), again).otherwise(value_text(v))
+
+
 def is_time_key(key: Column) -> Column:
     """Keys ending in 'time' in any case: loginTime, LOGOUTTIME, time."""
     return F.lower(key).endswith(F.lit("time"))
@@ -82,13 +93,13 @@ def millis_timestamp(v: Column) -> Column:
     return F.timestamp_millis(F.try_variant_get(v, "$", "bigint"))
 
 
-def normalize_entries(entries: Column) -> Column:
-    """Convert epoch-millisecond time keys to timestamps and playerId to text."""
+def normalize_entries(entries: Column, payload: Column) -> Column:
+    """Convert epoch-millisecond time keys of ``payload`` to timestamps and its playerId to text."""
 
     def fix(k: Column, v: Column) -> Column:
         return (
             F.when(is_time_key(k) & (time_outcome(v) == F.lit("converted")), millis_timestamp(v).cast("variant"))
-            .when(k == F.lit(PLAYER_ID_KEY), value_text(v).cast("variant"))
+            .when(k == F.lit(PLAYER_ID_KEY), id_text(v, payload).cast("variant"))
             .otherwise(v)
         )
 
@@ -107,9 +118,9 @@ def player_id_is_null(entries: Column) -> Column:
     return F.coalesce(F.is_variant_null(pid), F.lit(False))
 
 
-def player_id_text(entries: Column) -> Column:
+def player_id_text(entries: Column, payload: Column) -> Column:
     """playerId as text: a string's content or an integer's exact digits."""
-    return value_text(F.try_element_at(entries, F.lit(PLAYER_ID_KEY)))
+    return id_text(F.try_element_at(entries, F.lit(PLAYER_ID_KEY)), payload)
 
 
 def with_log_date(entries: Column, log_date: Column) -> Column:

@@ -65,12 +65,12 @@ def player_ids(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Documents holding a top-level playerId, with the id as exact text."""
     entries = J.as_entries(F.col("payload_json"))
     return parsed.where(F.map_contains_key(entries, F.lit(J.PLAYER_ID_KEY))).select(
-        *keep, J.player_id_text(entries).alias("player_id")
+        *keep, J.player_id_text(entries, F.col("payload")).alias("player_id")
     )
 
 
 def build_documents(parsed: DataFrame) -> DataFrame:
-    """Add ``doc`` and ``error`` to rows with ``log_date`` and ``payload_json``.
+    """Add ``doc`` and ``error`` to rows with ``log_date``, ``payload`` and ``payload_json``.
 
     error is the first of bad_json, bad_time_field, bad_id, bad_log_date; on
     error, log_date and doc are null.
@@ -86,7 +86,7 @@ def build_documents(parsed: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("error", error)
     good = F.col("error").isNull()
-    doc = F.to_variant_object(J.with_log_date(J.normalize_entries(e), F.col("log_date")))
+    doc = F.to_variant_object(J.with_log_date(J.normalize_entries(e, F.col("payload")), F.col("log_date")))
     return staged.withColumn("doc", F.when(good, doc)).withColumn(
         "log_date", F.when(good, F.col("log_date"))
     ).drop("_entries")

@@ -97,3 +97,12 @@ def test_edge_lines(spark):
     assert got[("online", 18)].error == "bad_log_date"
     assert got[("online", 19)].error == "bad_json" and codes[19] is None
     assert _plain(got[("login", 20)].doc.toPython())["playerId"] == "9007199254740993"
+
+
+def test_player_ids_keep_their_digits(spark):
+    from logweave.operators.documents import player_ids, with_payload_json
+
+    long_id = "123456789012345678901234567890123456789012"
+    rows = [(i, f'{{"playerId":{text}}}') for i, text in enumerate(("1", "1.0", "1.25", long_id, '"1.0"'))]
+    parsed = with_payload_json(spark.createDataFrame(rows, "n int, payload string"))
+    assert {r.n: r.player_id for r in player_ids(parsed, ["n"]).collect()} == {0: "1", 1: "1.0", 2: "1.25", 3: long_id, 4: "1.0"}
