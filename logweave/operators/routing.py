@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.specs import DEFAULT_ROUTES, Route
@@ -26,6 +26,46 @@ def routes_frame(spark: SparkSession, routes: Sequence[Route] = DEFAULT_ROUTES)
                                  "route string, filter_text string, split_regex string, collection string")
 
 
+def _spelled_text(regex: Column) -> Column:
+    """The literal text that a regular expression spells, or null if it is more than that."""
+    symbol = r"[\x00-/:-@\[-`{-\x7f]"
+    literal = regex.rlike(rf"\A(?:\\{symbol}|[^\\^$.|?*+()\[{{])*+\z")
+    return F.when(literal, F.regexp_replace(regex, rf"\\({symbol})", "$1"))
+
+
+def check_route_tables(drafts: DataFrame) -> DataFrame:
+    """Find the faults of route tables; the rows of one ``draft_id`` form one table.
+
+    Adds ``duplicate_route`` (another row has the same route), ``splitter_differs`` (``split_regex``
+    does not spell ``filter_text``), ``marker_inside`` (``filter_text`` occurs in that of another row)
+    and ``draft_ok`` (no row of the table has a fault). Texts are compared exactly.
+    """
+    draft = Window.partitionBy("draft_id")
+    others = F.filter(F.collect_list(F.struct("position", "route", "filter_text")).over(draft),
+                      lambda r: r["position"] != F.col("position"))
+    checked = (
+        drafts.withColumn("_others", others)
+        .withColumn("duplicate_route", F.exists("_others", lambda r: r["route"] == F.col("route")))
+        .withColumn("splitter_differs", ~F.coalesce(_spelled_text(F.col("split_regex")) == F.col("filter_text"), F.lit(False)))
+        .withColumn("marker_inside", F.exists("_others", lambda r: F.contains(r["filter_text"], F.col("filter_text"))))
+    )
+    faulty = F.col("duplicate_route") | F.col("splitter_differs") | F.col("marker_inside")
+    return checked.withColumn("draft_ok", ~F.bool_or(faulty).over(draft)).drop("_others")
+
+
+def require_sound_routes(spark: SparkSession, routes: Sequence[Route]) -> None:
+    """Raise an error that names the faults of a route table, if it has any."""
+    draft = spark.createDataFrame(
+        [(0, i, r.route, r.filter_text, r.split_regex) for i, r in enumerate(routes, 1)],
+        "draft_id long, position long, route string, filter_text string, split_regex string",
+    )
+    names = ["duplicate_route", "splitter_differs", "marker_inside"]
+    rows = check_route_tables(draft).where(~F.col("draft_ok")).orderBy("position").collect()
+    faults = [f"{r.route!r} (row {r.position}): {', '.join(n for n in names if r[n])}" for r in rows if any(r[n] for n in names)]
+    if faults:
+        raise ValueError("faulty route table: " + "; ".join(faults))
+
+
 def any_marker(line: Column, routes: Sequence[Route]) -> Column:
     """True when the line contains the filter text of at least one route."""
     cond = F.lit(False)
