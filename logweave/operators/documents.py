@@ -104,10 +104,14 @@ def parse_json_logs(records: DataFrame, routes: Sequence[Route], keep: Sequence[
     return build_documents(parsed).select("collection", *KEY, *keep, "log_date", "doc", "error", "line")
 
 
+def parse_routed_lines(routed: DataFrame, routes: Sequence[Route], keep: Sequence[str] = (),
+                       tz: str = "UTC") -> DataFrame:
+    """The document of every ``line`` by its ``route``, or why it fails; a null route gives ``bad_json``."""
+    parsed = with_payload_json(with_log_date(split_envelope(routed, routes), tz))
+    return build_documents(parsed).select("collection", *keep, "log_date", "doc", "error", "line")
+
+
 def parse_json_lines(lines: DataFrame, routes: Sequence[Route], keep: Sequence[str] = (),
                      tz: str = "UTC") -> DataFrame:
     """Like :func:`parse_json_logs` for lines that are already text and need no de-duplication."""
-    env = split_envelope(route_lines(lines, routes), routes)
-    parsed = with_payload_json(with_log_date(env, tz))
-    return build_documents(parsed).select("collection", *keep, "log_date", "doc", "error", "line")
-
+    return parse_routed_lines(route_lines(lines, routes), routes, keep, tz)
