@@ -9,8 +9,11 @@ run of words.
 
 1. Anchors are counted. A run whose anchor is at one place only has no repeated window and stays behind.
 2. Equal runs are joined into one, with their number as its weight.
-3. Each shard indexes its runs and searches the windows of those runs that stand for one place.
-4. The repeated windows go back to all documents of their run.
+3. A passage in very many documents gives its anchors as many different runs, which together could
+   outgrow a shard. Such runs are cut into their windows, which are dealt by their whole content, and
+   equal ones are joined in turn.
+4. Each shard indexes its runs and searches the windows of those runs that stand for one place.
+5. The repeated windows go back to all documents of their run.
 """
 
 from __future__ import annotations
@@ -95,6 +98,20 @@ def _run_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _single_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Every window of each run, with its place ``low`` in the run and a hash of its words."""
+    for anchor, digest, copies, run in zip(*(batch.column(c).to_pylist() for c in ("anchor", "digest", "copies", "words"))):
+        hashes = sequence_hashes(np.frombuffer(run, dtype=np.uint64), WINDOW).view(np.int64)
+        n, size = len(hashes), 8 * WINDOW
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([anchor] * n, pa.int64()), pa.array([digest] * n, pa.int64()), pa.array([copies] * n, pa.int64()),
+                pa.array(range(n), pa.int32()), pa.array(hashes), pa.array([run[8 * i : 8 * i + size] for i in range(n)], pa.binary()),
+            ],
+            ["anchor", "digest", "copies", "low", "window", "words"],
+        )
+
+
 def _search_shard(shard: pa.Table) -> pa.Table:
     """Which windows of the shard's runs occur again, as stretches ``low`` to ``high`` (exclusive)."""
     words = [np.frombuffer(w, dtype=np.uint64) for w in shard.column("words").to_pylist()]
@@ -141,13 +158,35 @@ def _remove(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def _repeated_windows(sequences: DataFrame, shard_words: int) -> DataFrame:
+    """The repeated windows of all runs, as stretches ``low`` to ``high`` of a run."""
+    sizes = sequences.groupBy("anchor").agg(F.sum(F.length("words")).alias("size"))
+    large = stored(sizes.where(F.col("size") > 8 * shard_words).select("anchor"), "large")
+    schema = "anchor long, digest long, copies long, low int, window long, words binary"
+    windows = stored(map_batches(sequences.join(large, "anchor", "left_semi"), _single_windows, schema), "windows")
+    joined = windows.groupBy("window", "words").agg(F.sum("copies").alias("copies"))
+    indexed = sequences.join(large, "anchor", "left_anti").unionByName(
+        joined.select(F.col("window").alias("anchor"), F.col("window").alias("digest"), "copies", "words")
+    )
+    shards = 1 + (indexed.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * shard_words)
+    found = stored(
+        indexed.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
+        .applyInArrow(_search_shard, "anchor long, digest long, low int, high int"),
+        "repeated",
+    )
+    single = found.select(F.col("anchor").alias("window")).distinct()
+    cut = windows.join(single, "window", "left_semi").select("anchor", "digest", "low", (F.col("low") + 1).alias("high"))
+    return found.unionByName(cut)
+
+
+def remove_repeated_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Remove every word that is in a window of 35 words which occurs anywhere else in ``docs``.
 
     Words are compared as they are. A repetition within one document counts, and all its places
     are removed. Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text``, the other words joined by single spaces. Null texts count as empty; texts of
     fewer than 35 words are kept whole. Repeated rows are repetitions like any other.
+    ``shard_words`` is about how many words one task indexes.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     runs = map_batches(texts.select("key", "text"), _run_rows, RUNS)
@@ -162,11 +201,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     sources = texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     sequences = stored(map_batches(sources, _run_words, "anchor long, digest long, copies long, words binary"), "sequences")
-    shards = 1 + (sequences.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * SHARD_WORDS)
-    found = (
-        sequences.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
-        .applyInArrow(_search_shard, "anchor long, digest long, low int, high int")
-    )
+    found = _repeated_windows(sequences, shard_words)
     repeats = (
         runs.join(found, ["anchor", "digest"]).select("key", (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))
         .distinct().groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from logweave.llm.repeated_passages import WINDOW, remove_repeated_passages
 
 
@@ -17,7 +19,8 @@ def brute_force(texts):
     return out
 
 
-def test_equals_counting_windows(spark):
+@pytest.mark.parametrize("shard_words", [200_000, 2_000, 100])
+def test_equals_counting_windows(spark, shard_words):
     rng = random.Random(2)
     some = lambda n: [rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(n)]
     passages = [some(n) for n in (34, 35, 36, 50, 90, 200)]
@@ -27,7 +30,7 @@ def test_equals_counting_windows(spark):
         texts.append(rng.choice([" ", "\n", " \t"]).join(w for p in parts for w in p))
     texts += [None, "", "  ", texts[0], texts[0], "same " * 3000, "same " * 35, "é " * 36, " ".join(f"w{i}" for i in range(9000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs, shard_words).collect()}
     for i, want in enumerate(brute_force(texts)):
         assert got[i] == want, i
 
