@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from logweave.config import checkpointed
 from logweave.functions import json as J
-from logweave.operators.records import KEY
-from logweave.specs import WATERMARK_DELAY
+from logweave.operators.delimited import parse_country_lines
+from logweave.operators.documents import parse_routed_lines
+from logweave.operators.records import KEY, distinct_lines
+from logweave.operators.routing import any_marker, route_lines
+from logweave.specs import COUNTRY_ROUTE, WATERMARK_DELAY, Route
 
 # Functions here run inside Python tasks; ship them with the job so executors
 # need not have this package installed.
@@ -34,9 +37,13 @@ def with_player(docs: DataFrame) -> DataFrame:
     return docs.withColumn("player_id", F.try_variant_get(F.col("doc"), "$.playerId", "string"))
 
 
+def parsed_once(docs: DataFrame) -> DataFrame:
+    """The same rows; Spark can't copy the parse behind them into every later filter and column."""
+    return docs.select(F.inline(F.array(F.struct(*docs.columns))))
+
+
 def good(docs: DataFrame, collection: str | None = None) -> DataFrame:
-    # A generator keeps Spark from copying the parse into every later filter and column.
-    g = docs.select(F.inline(F.array(F.struct(*docs.columns)))).where(F.col("error").isNull())
+    g = parsed_once(docs).where(F.col("error").isNull())
     if collection is not None:
         g = g.where(F.col("collection") == F.lit(collection))
     return with_player(g)
@@ -169,8 +176,7 @@ def route_volume_by_hour(docs: DataFrame) -> DataFrame:
 
 def document_key_profile(docs: DataFrame) -> DataFrame:
     """Per collection and top-level key: documents carrying it, nulls, value types."""
-    # A generator keeps Spark from copying the parse into every later filter and column.
-    g = docs.select(F.inline(F.array(F.struct(*docs.columns)))).where(F.col("error").isNull())
+    g = parsed_once(docs).where(F.col("error").isNull())
     entries = g.select("collection", F.explode(J.as_entries(F.col("doc"))).alias("key_name", "v"))
     typed = entries.select("collection", "key_name", F.is_variant_null("v").alias("_null"),
                            J.type_name(F.col("v")).alias("_type"))
@@ -181,15 +187,27 @@ def document_key_profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def parse_errors(json_docs: DataFrame, country_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Failed JSON documents (source = collection) and failed country lines (source = 'country')."""
-    j = json_docs.where(F.col("error").isNotNull()).select(
-        F.col("collection").alias("source"), *KEY, *keep, "error", F.col("line").alias("raw")
-    )
-    c = country_rows.where(F.col("error").isNotNull()).select(
-        F.lit("country").alias("source"), *KEY, *keep, "error", F.col("line").alias("raw")
+def parse_errors(records: DataFrame, routes: Sequence[Route], keep: Sequence[str] = ()) -> DataFrame:
+    """Lines that fail as a document (source = collection) or as a country line (source = 'country').
+
+    Country lines are one more route, so the records are read and de-duplicated once for all sources.
+    """
+    sources = [*routes, COUNTRY_ROUTE]
+    lines = distinct_lines(records, lambda line: any_marker(line, sources), keep=keep)
+    routed = route_lines(lines, sources)
+    is_country = F.col("route") == F.lit(COUNTRY_ROUTE.route)
+    # Lines of the other routes are null to the country parser, which then has nothing to do.
+    country = parse_country_lines(routed.withColumn("_line", F.when(is_country, F.col("line"))), "_line")
+    country_error = F.when(is_country, F.col("error")).alias("_country_error")
+    columns = [*KEY, *keep]
+    docs = parse_routed_lines(country.select(*routed.columns, is_country.alias("_country"), country_error), routes,
+                              [*columns, "_country", "_country_error"])
+    checked = docs.select(
+        F.col("collection").alias("source"), *columns,
+        F.when(F.col("_country"), F.col("_country_error")).otherwise(F.col("error")).alias("error"),
+        F.col("line").alias("raw"),
     )
-    return j.unionByName(c)
+    return parsed_once(checked).where(F.col("error").isNotNull())
 
 
 def parse_error_summary(errors: DataFrame) -> DataFrame:

@@ -76,23 +76,16 @@ def parse_country_logs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _errors(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    # Each parser filters its own lines before its de-duplication, so each
-    # shuffle carries only the lines that parser reads.
-    recs = records(spark, folder)
-    docs = documents.parse_json_logs(recs, routes(spark, folder), keep=keep)
-    country = delimited.parse_country_logs(recs, keep=keep)
-    return reports.parse_errors(docs, country, keep=keep)
-
-
 def parse_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that failed to parse, with its source, raw text and reason."""
-    return _errors(spark, folder).select("source", *KEY, "error", "raw")
+    return reports.parse_errors(records(spark, folder), routes(spark, folder))
 
 
 def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Parse failures per source, reason and arrival hour."""
-    return reports.parse_error_summary(_errors(spark, folder, keep=["timestamp"]))
+    return reports.parse_error_summary(
+        reports.parse_errors(records(spark, folder), routes(spark, folder), keep=["timestamp"])
+    )
 
 
 def country_table(spark: SparkSession, folder: str) -> DataFrame:

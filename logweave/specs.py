@@ -38,6 +38,9 @@ LIVE_GROUP = "gamelog-etl"
 COUNTRY_FILTER = "country"
 LOGIN_FILTER = ",login,"
 
+# Country lines as a route of their own, for reports over all parsers.
+COUNTRY_ROUTE = Route("country", COUNTRY_FILTER, COUNTRY_FILTER, "country")
+
 # Junk lines the shippers emit on their own: exactly these values are dropped.
 SENTINELS = ("(null", ")")
 

@@ -117,6 +117,17 @@ def test_parse_errors_cover_both_sources(spark, folder):
     assert summary == len(got)
 
 
+def test_reports_parse_each_line_once(spark, folder):
+    def plan(query):
+        return query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+    documents = plan(parsing.parse_json_logs).count("from_json")
+    for report in (parsing.parse_errors, parsing.distinct_players_per_window, parsing.document_key_profile,
+                   parsing.route_volume_by_hour, parsing.top_players_by_docs):
+        assert plan(report).count("from_json") <= documents, report.__name__
+    assert plan(parsing.parse_errors).count("FileScan") == 1
+
+
 def test_document_store_rows_have_unique_ids(spark, folder, good):
     rows = jobs.document_store_rows(spark, folder)
     docs = rows.where("collection != 'kafka_offset'")
