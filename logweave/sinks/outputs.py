@@ -115,7 +115,7 @@ def replace_table(df: DataFrame, path: str, version: str) -> str:
     switch that fails leaves the old table readable.
     """
     target = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     marker = df.sparkSession.range(1).select(F.unix_micros(F.current_timestamp()).alias("at"), F.lit(version).alias("version"))
     marker.coalesce(1).write.mode("append").json(f"{path.rstrip('/')}/_current")
     return target

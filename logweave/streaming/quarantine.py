@@ -11,28 +11,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.documents import parse_routed_lines
 from logweave.operators.records import KEY
-from logweave.sinks.outputs import read_current, replace_table
+from logweave.sinks.outputs import replace_table
 from logweave.specs import Route
 from logweave.streaming.compaction import read_collections
-from logweave.streaming.ingest import RESULT_COLUMNS, STORED_SCHEMA, IngestOutputs, read_output
+from logweave.streaming.ingest import RESULT_COLUMNS, STORED_SCHEMA, IngestOutputs, read_output, read_version
 
 ROW = ["collection", *KEY]
 
 
 def _replayed(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
     """The outcome of the last replay; ``known`` marks documents that the collection had already."""
-    try:
-        return read_current(spark, outputs.replayed)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], f"{STORED_SCHEMA}, known boolean")
+    return read_version(spark, outputs.replayed, f"{STORED_SCHEMA}, known boolean")
 
 
 def read_quarantine(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
