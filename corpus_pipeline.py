@@ -16,6 +16,11 @@ from logweave.llm.source_mixing import mixed_documents
 from logweave.llm.tables import documents, labels, stored
 from logweave.llm.toxicity import drop_toxic, toxic_marks, train_toxicity
 
+# Documents are near copies from this similarity of their shingles on. At 80 percent, 12.8 of 64 signature
+# symbols differ on average, with a deviation of 3.2.
+NEAR_PERCENT = 80
+NEAR_DISTANCE = 27
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that compress like toxic text."""
@@ -29,7 +34,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_PERCENT, NEAR_DISTANCE)
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -240,9 +240,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, max_distance: int = MAX_
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id")
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id.
+
+    A lower ``percent`` needs a larger ``max_distance``, as linked documents then differ in more symbols.
+    """
+    dropped = near_duplicates(docs, percent, max_distance).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import NEAR_DISTANCE, remove_near_duplicates
 from logweave.llm.near_duplicates import MAX_DISTANCE, SYMBOLS, chunk_keys, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string"
@@ -16,7 +17,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     group = {i: i for i in sets}
     changed = True
@@ -25,7 +26,7 @@ def brute_force(rows):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both) and group[b] < group[a]:
+                if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both) and group[b] < group[a]:
                     group[a], changed = group[b], True
     return {i: (len(sets[i]), group[i]) for i in sets}
 
@@ -56,6 +57,15 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_the_corpus_keeps_no_copies_from_80_percent_on(spark):
+    rows = list(enumerate(edited_families(6)))
+    groups, closer = brute_force(rows, 80), brute_force(rows)
+    want = {i for i, (_, group) in groups.items() if i == group}
+    assert len(want) < sum(i == group for i, (_, group) in closer.items())
+    kept = remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in kept.collect()} == want
+
+
 def test_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b c d e f", 7), (1, "a b c d e f", 7), (None, "a b c d e f", 8), (2, "A b c d e f", 9), (3, None, None)]
@@ -67,9 +77,9 @@ def test_odd_tables(spark):
 
 def test_close_signatures_share_a_key():
     rng = np.random.default_rng(5)
-    for _ in range(200):
+    for distance in [MAX_DISTANCE, NEAR_DISTANCE] * 200:
         a = rng.integers(0, 1 << 16, SYMBOLS, dtype=np.uint64)
         b = a.copy()
-        b[rng.choice(SYMBOLS, MAX_DISTANCE, replace=False)] ^= np.uint64(1)
-        keys = chunk_keys(np.array([a, b]), MAX_DISTANCE)
+        b[rng.choice(SYMBOLS, distance, replace=False)] ^= np.uint64(1)
+        keys = chunk_keys(np.array([a, b]), distance)
         assert set(keys[0]) & set(keys[1])
