@@ -2,9 +2,9 @@
 
 Passwords in assignments, cloud access keys and long hexadecimal strings are found by their
 format, as are mixed strings of letters and digits that look random. Each value's hash is then
-counted over the whole corpus by distinct repositories and owners. A value that many owners share
-is a copied example; one that a single owner has is likely to be live. Random-looking strings
-only count as secrets if they belong to one owner.
+counted over the whole corpus by distinct repositories and owners. A value that many owners share,
+or that is in many repositories, is a copied example; any other that a single owner has is likely
+to be live. Random-looking strings only count as secrets if they are likely to be live.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ HEX = "[0-9a-f]{24,}+"
 # Twenty or more characters of one word with both cases and at least two digits.
 RANDOM = r"(?<![A-Za-z0-9+/_-])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])(?=(?:[A-Za-z+/_-]*+[0-9]){2})[A-Za-z0-9+/_-]{20,}+"
 
-# A value that at least so many owners have is an example.
+# A value that at least so many owners have is an example, and so is one in so many repositories: an
+# owner may use a live secret in a few of them.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 10
 
 
 def formatted(text: Column) -> Column:
@@ -53,7 +55,7 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
     ``doc_id``, the number of spans found by format (``n_assign``, ``n_access``, ``n_hex``), the
     SHA-256 of their listing (``base_sha256``), the listing of all spans (``spans``:
     ``kind:start:end`` by start and kind), and how many of them are owner-specific (``n_live``)
-    or widely copied (``n_example``); the rest have two owners.
+    or widely copied (``n_example``); the rest have two owners and are in few repositories.
 
     Null and empty texts have none. A null owner or repository counts as one of its own name.
     Rows are searched one by one, so repeated ids keep their own results.
@@ -75,10 +77,12 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = spans.join(owners, "hash").where((F.col("span.kind") != "random") | (F.col("owners") == 1))
+    example = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    verdicts = owners.select("hash", example.alias("example"), ((F.col("owners") == 1) & ~example).alias("live"))
+    judged = spans.join(verdicts, "hash").where((F.col("span.kind") != "random") | F.col("live"))
     by_row = judged.groupBy("row").agg(
         F.collect_list("span").alias("all"),
-        F.count_if(F.col("owners") == 1).alias("n_live"), F.count_if(F.col("owners") >= EXAMPLE_OWNERS).alias("n_example"),
+        F.count_if("live").alias("n_live"), F.count_if("example").alias("n_example"),
     )
     base = F.col("known")
     every = F.coalesce("all", F.array().cast(found.schema["known"].dataType))
