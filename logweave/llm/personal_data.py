@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by thei
 the seeds of a bootstrap: the word before an identifier together with the identifier's shape is a
 lexical pattern ("card 9999999999999999"). Patterns and the tokens they match form a graph. A
 pattern is as good as the tokens it matches, and a token is as good as its best trusted pattern;
-a few rounds of scoring spread trust from the seeds. Patterns that end up trusted
-discover identifiers which the formats miss, such as a card number with a wrong digit.
+a few rounds of scoring spread trust from the seeds. Trusted patterns
+discover identifiers which the formats miss, such as a card number with a wrong digit. These
+support further patterns in the next round, and pass their kind on to them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]
 PUNCTUATION = ".,;:!?\"'()[]{}<>"
 
 TRUST = 0.8
-LEAST_SEEDS = 5
+# A pattern needs so many distinct seeds or discovered identifiers.
+LEAST_SUPPORT = 5
 ROUNDS = 3
 
 
@@ -56,7 +58,7 @@ def formatted(text: Column) -> Column:
 
 
 def _candidates(text: Column, known: Column) -> Column:
-    """Words that may be identifiers, with their pattern and the kind of a known span inside them."""
+    """Words that may be identifiers, with their pattern and the first known span that they overlap."""
     tokens = matches(text, IDENTIFIER, F.regexp_like(text, F.lit("[0-9@]")))
 
     def described(s: Column) -> Column:
@@ -70,7 +72,7 @@ def _candidates(text: Column, known: Column) -> Column:
         inside = F.filter(known, lambda k: (k["start"] < end) & (k["end"] > start))
         return F.struct(
             start.alias("start"), end.alias("end"), core.alias("value"), F.concat_ws(" ", word, shape).alias("pattern"),
-            F.get(inside, 0)["kind"].alias("kind"),
+            F.get(inside, 0).alias("inside"),
         )
 
     return F.transform(tokens, described)
@@ -79,19 +81,30 @@ def _candidates(text: Column, known: Column) -> Column:
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
     """Score patterns over the graph of patterns and tokens; return the trusted ones with their ``kind``.
 
-    ``candidates`` has ``pattern``, ``value`` and ``kind`` (null unless the token is a seed).
+    ``candidates`` has ``pattern``, ``value``, ``kind`` (null unless the token is a seed) and
+    ``whole`` (whether the token holds all of the seed, not a piece of a spaced number). Only patterns of whole identifiers pass trust on: pieces of spaced numbers are too short to tell
+    an identifier from a year or a page number elsewhere.
     """
-    edges = stored(candidates.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-edges")
-    seeds = edges.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind"))
+    edges = stored(
+        candidates.groupBy("pattern", "value").agg(F.max("kind").alias("kind"), F.max("whole").alias("whole")), "pattern-edges"
+    )
     trusted = None
     for _ in range(ROUNDS):
         scored = edges.withColumn("score", F.col("kind").isNotNull().cast("double"))
         if trusted is not None:
-            lifted = edges.join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("lifted"))
-            scored = scored.join(lifted, "value", "left").withColumn("score", F.greatest("score", F.coalesce("lifted", F.lit(0.0))))
-        trust = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 1)).alias("trust"))
-        trusted = stored(trust.where(F.col("trust") >= TRUST), "patterns")
-    return trusted.join(seeds.where(F.col("seeds") >= LEAST_SEEDS), "pattern").select("pattern", "kind")
+            passed = edges.select("pattern", "value").join(trusted.where("whole"), "pattern")
+            best = passed.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best"))
+            scored = scored.join(best, "value", "left").select(
+                "pattern", F.coalesce("kind", "best.kind").alias("kind"),
+                F.coalesce("whole", F.col("best").isNotNull()).alias("whole"),
+                F.greatest("score", F.coalesce("best.trust", F.lit(0.0))).alias("score"),
+            )
+        patterns = scored.groupBy("pattern").agg(
+            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.count("kind").alias("support"),
+            F.mode("kind", True).alias("kind"), F.mode(F.when(F.col("kind").isNotNull(), F.col("whole")), True).alias("whole"),
+        )
+        trusted = stored(patterns.where((F.col("trust") >= TRUST) & (F.col("support") >= LEAST_SUPPORT)), "patterns")
+    return trusted.select("pattern", "kind")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -109,8 +122,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = found.withColumn("candidates", _candidates(F.col("text"), F.col("known"))).drop("text")
     found = stored(found, "personal-data")
 
-    candidates = found.select("row", F.inline("candidates"))
-    unseen = candidates.where("kind is null").drop("kind").join(trusted_patterns(candidates), "pattern")
+    candidates = found.select("row", F.inline("candidates")).select(
+        "row", "start", "end", "value", "pattern", "inside.kind",
+        ((F.col("inside.start") >= F.col("start")) & (F.col("inside.end") <= F.col("end"))).alias("whole"),
+    )
+    unseen = candidates.where("kind is null").drop("kind", "whole").join(trusted_patterns(candidates), "pattern")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")) - 1
     added = unseen.groupBy("row").agg(
         F.collect_list(F.struct(rank.cast("int").alias("rank"), "start", "end", "kind", "value")).alias("added")
