@@ -222,10 +222,10 @@ def nearest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``vec_id``. Where fewer than ``k`` vectors are left, all are returned. Of queries that repeat an
     id one is answered, the one with the smallest vector; queries without an id are left out.
     """
-    queries = queries.groupBy("vec_id").agg(F.min("x").alias("x"))
-    # A pair of blocks is some megabytes large, so tasks take them one by one.
+    blocks = _query_blocks(queries.groupBy("vec_id").agg(F.min("x").alias("x")))
+    # A pair of blocks is some megabytes large. This join makes them one by one, and tasks take them so.
+    pairs = index.hint("shuffle_replicate_nl").crossJoin(blocks)
     with session_settings(index.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        pairs = index.crossJoin(_query_blocks(queries))
         found = stored(pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long"), "nearest")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
