@@ -11,12 +11,13 @@ documents differ in few of these symbols, so signatures are joined by Hamming di
    document's shingles occur in no other such document, no partner can reach the threshold, and
    it leaves the join. In a large family of edited copies this removes the strongly edited ones
    in linear time.
-3. Under each key every document is compared with one hub, the document with the fewest
-   shingles of its own, which is nearest to the common original. This connects a family
-   with one comparison per member. Only members that are still apart from the hub are compared with
-   the others under their keys, and only where the shingles that each shares with the hub, and
-   with any other document, leave room for a link.
-4. Every link is confirmed on the full shingle sets. Groups are the connected components.
+3. Under each key every document is compared with one hub, the document whose signature agrees most
+   with those of all others. It is nearest to the common original, and connects a family with one
+   comparison per member. A member that is still apart from the hub shares too little with it. It
+   stays only if what it shares with any other document leaves room for a link with the smallest
+   document under the key. It is then compared with the others by how both differ from the hub,
+   which tells exactly what they share.
+4. Groups are the connected components of all links.
 
 Texts with equal shingle sets are joined as one text, whatever their number.
 """
@@ -43,6 +44,8 @@ MAX_DISTANCE = 21
 _MULTIPLIERS = mix(np.arange(SYMBOLS, dtype=np.uint64), 7) | np.uint64(1)
 _ROWS = 4096
 
+INDEX_SCHEMA = "doc_id long, n_shingles long, digest binary, keys array<long>"
+
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted; a shorter text is one shingle of all its words."""
@@ -82,7 +85,9 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.reshape(-1).view(np.int64))
 
 
-def _index_rows(max_distance: int):
+def index_rows(max_distance: int):
+    """A function that describes a batch of texts by the columns of ``INDEX_SCHEMA``."""
+
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes, digests, signatures = [], [], []
         for shingles in shingle_sets(batch.column("text")):
@@ -113,25 +118,15 @@ def _set_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _distance(a: Column, b: Column) -> Column:
-    """In how many 16-bit symbols two packed signatures differ."""
-
-    def differing(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        for shift in (8, 4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x0001000100010001)))
-
-    return F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda total, n: total + n)
-
-
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many shingles the documents ``a`` and ``b`` of each pair share, and have in total."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    sized = (F.size("a_set") + F.size("b_set")).alias("total")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), sized)
+    """Compare documents with their hubs: ``common`` shingles, those the document lacks and its ``further`` ones."""
+    left = sets.select("doc_id", F.col("shingles").alias("own_set"))
+    right = sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_set"))
+    further = F.array_except("own_set", "hub_set").alias("further")
+    return pairs.join(left, "doc_id").join(right, "hub").select(
+        "doc_id", "hub", F.array_except("hub_set", "own_set").alias("lacking"), further,
+        F.size("own_set").alias("size"), F.size("hub_set").alias("hub_size"),
+    ).withColumn("common", F.col("size") - F.size("further"))
 
 
 def _similar(common: Column, total: Column, percent: int) -> Column:
@@ -153,6 +148,13 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _central(sets: DataFrame) -> DataFrame:
+    """How many parts of each document's signature agree with those of all documents, in total."""
+    parts = sets.select("doc_id", F.posexplode("signature").alias("place", "part"))
+    counts = parts.groupBy("place", "part").agg(F.count("*").alias("agreeing"))
+    return parts.join(counts, ["place", "part"]).groupBy("doc_id").agg(F.sum("agreeing").alias("central"))
+
+
 def near_duplicate_links(docs: DataFrame, texts: DataFrame, percent: int, max_distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect every pair of different shingle sets above the similarity.
 
@@ -168,39 +170,42 @@ def near_duplicate_links(docs: DataFrame, texts: DataFrame, percent: int, max_di
     linkable = _linkable(_linkable(sets, percent).drop("own"), percent)
 
     size = F.size("shingles")
-    profile = linkable.select("doc_id", "own", "signature", size.alias("size"))
-    buckets = members.join(profile.select("doc_id", (F.col("own") / F.col("size")).alias("own_share")), "doc_id")
-    hubs = buckets.groupBy("key").agg(F.min(F.struct("own_share", "doc_id"))["doc_id"].alias("hub"))
-    placed = stored(buckets.join(hubs, "key").select("key", "doc_id", "hub"), "placed")
-    to_hub = placed.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    profile = linkable.select("doc_id", "own", size.alias("size"))
+    buckets = members.join(profile.select("doc_id", "size").join(_central(linkable), "doc_id"), "doc_id")
+    hubs = buckets.groupBy("key").agg(F.max(F.struct("central", "doc_id"))["doc_id"].alias("hub"), F.min("size").alias("smallest"))
+    placed = stored(buckets.join(hubs, "key").select("key", "doc_id", "hub", "smallest"), "placed")
+    to_hub = placed.where("doc_id != hub").select("doc_id", "hub").distinct()
     compared = stored(_compared(to_hub, linkable), "compared")
-    links = compared.where(_similar(F.col("common"), F.col("total"), percent)).select("a", "b")
+    linked = compared.where(_similar(F.col("common"), F.col("size") + F.col("hub_size"), percent))
+    links = linked.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
     labelled = stored(
-        profile.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).drop("component"),
-        "labelled",
+        profile.join(labels, "doc_id", "left").select("doc_id", "own", F.coalesce("component", "doc_id").alias("label")), "labelled"
     )
-    with_hub = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("common").alias("hub_common"))
     homes = labelled.select(F.col("doc_id").alias("hub"), F.col("label").alias("home"))
-    inside = stored(
-        placed.join(labelled, "doc_id").join(homes, "hub").join(with_hub, ["doc_id", "hub"], "left")
-        .withColumn("hub_common", F.coalesce("hub_common", "size"))
-        .withColumn("other", F.greatest(F.lit(0), F.col("size") - F.col("own") - F.col("hub_common"))),
-        "inside",
+    # Shingles that a document shares with others, but not with the hub.
+    other = F.greatest(F.lit(0), F.size("further") - F.col("own"))
+    differences = stored(compared.join(labelled, "doc_id").join(homes, "hub").withColumn("other", other), "differences")
+    away = differences.where("label != home").select("doc_id", "hub", "label", "size", "common", "other")
+    apart = placed.join(away, ["doc_id", "hub"]).where(
+        _similar(F.least("size", F.col("common") + F.col("other")), F.col("size") + F.col("smallest"), percent)
     )
-    x, y = inside.where("label != home").alias("x"), inside.alias("y")
-    # Two documents share no more than each shares with the hub, and what else they share with any.
-    most = F.least("x.hub_common", "y.hub_common") + F.least("x.other", "y.other")
+    apart = stored(apart.select("key", "doc_id", "hub"), "apart")
+    near_apart = placed.join(apart.select("key").distinct(), "key", "left_semi").select("key", "doc_id", "hub")
+    x = apart.join(differences, ["doc_id", "hub"]).alias("x")
+    y = near_apart.join(differences, ["doc_id", "hub"]).alias("y")
+    # Two documents share what neither lacks of the hub, and what both have besides.
+    both = F.col("x.common") + F.col("y.common") - F.col("x.hub_size")
+    shared = both + F.size(F.array_intersect("x.lacking", "y.lacking")) + F.size(F.array_intersect("x.further", "y.further"))
+    most = F.least("x.common", "y.common") + F.least("x.other", "y.other")
+    total = F.col("x.size") + F.col("y.size")
     rest = x.join(
         y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.label") != F.col("y.label"))
-        & _similar(F.least(most, "x.size", "y.size"), F.col("x.size") + F.col("y.size"), percent)
-        & (_distance(F.col("x.signature"), F.col("y.signature")) <= max_distance),
-    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-    further = _compared(rest.distinct(), linkable).where(_similar(F.col("common"), F.col("total"), percent))
-    return links.union(further.select("a", "b"))
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+        & _similar(F.least(most, "x.size", "y.size"), total, percent) & _similar(shared, total, percent),
+    )
+    return links.union(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -218,8 +223,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, max_distance: int = MAX_
     index = stored(
         map_batches(
             docs.select(F.col("doc_id").cast("long"), "text"),
-            _index_rows(max_distance),
-            "doc_id long, n_shingles long, digest binary, keys array<long>",
+            index_rows(max_distance),
+            INDEX_SCHEMA,
         ),
         "signatures",
     )

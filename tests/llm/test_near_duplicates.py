@@ -6,7 +6,10 @@ import re
 import numpy as np
 
 from corpus_pipeline import NEAR_DISTANCE, remove_near_duplicates
-from logweave.llm.near_duplicates import MAX_DISTANCE, SYMBOLS, chunk_keys, drop_near_duplicates, near_duplicates
+from logweave.llm.near_duplicates import (
+    INDEX_SCHEMA, MAX_DISTANCE, SYMBOLS, chunk_keys, drop_near_duplicates, index_rows, near_duplicate_links, near_duplicates,
+)
+from logweave.llm.tables import map_batches
 
 SCHEMA = "doc_id long, text string"
 
@@ -66,6 +69,23 @@ def test_the_corpus_keeps_no_copies_from_80_percent_on(spark):
     assert {r.doc_id for r in kept.collect()} == want
 
 
+def test_pairs_grow_with_the_size_of_a_family(spark):
+    # Made-up copies of one text; most have so many changed words that they are near no other copy.
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for _ in range(300):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 9)):
+            copy[place] = f"new{rng.randint(0, 40)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    index = map_batches(docs, index_rows(NEAR_DISTANCE), INDEX_SCHEMA)
+    assert near_duplicate_links(docs, index, 80, NEAR_DISTANCE).distinct().count() < 3 * len(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, 80, NEAR_DISTANCE).collect()}
+    assert got == brute_force(list(enumerate(texts)), 80)
+
+
 def test_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b c d e f", 7), (1, "a b c d e f", 7), (None, "a b c d e f", 8), (2, "A b c d e f", 9), (3, None, None)]
