@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.spans import count_kind, joined, listing, matches, of_kind
+from logweave.llm.spans import listing, matches, placed, with_overlap
 from logweave.llm.tables import documents, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,43 +39,42 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def formatted(text: Column) -> Column:
-    """Spans of the four kinds that are found by format."""
+def _patterns(text: Column) -> dict[str, tuple[str, Column]]:
     numbers = F.regexp_like(text, F.lit("[0-9]"))
-    small = lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))
-    found = {
-        "email": matches(text, EMAIL, F.contains(text, F.lit("@"))),
-        "ip": F.filter(matches(text, IP, numbers), lambda s: F.forall(F.split(s["value"], r"\."), small)),
-        "card": F.filter(
-            matches(text, DIGIT_GROUPS, numbers),
-            lambda s: F.length(_digits(s["value"])).between(16, 19) & F.call_function("luhn_check", _digits(s["value"])),
-        ),
-        "phone": F.filter(
-            matches(text, PHONE, F.contains(text, F.lit("+"))), lambda s: F.length(_digits(s["value"])).between(8, 15)
-        ),
+    return {
+        "email": (EMAIL, F.contains(text, F.lit("@"))),
+        "ip": (IP, numbers),
+        "card": (DIGIT_GROUPS, numbers),
+        "phone": (PHONE, F.contains(text, F.lit("+"))),
+        "word": (IDENTIFIER, F.regexp_like(text, F.lit("[0-9@]"))),
     }
-    return joined([of_kind(found[kind], rank, kind) for rank, kind in enumerate(KINDS)])
-
-
-def _candidates(text: Column, known: Column) -> Column:
-    """Words that may be identifiers, with their pattern and the first known span that they overlap."""
-    tokens = matches(text, IDENTIFIER, F.regexp_like(text, F.lit("[0-9@]")))
-
-    def described(s: Column) -> Column:
-        core = F.ltrim(s["value"], F.lit(PUNCTUATION))
-        start = s["start"] + F.length(s["value"]) - F.length(core)
-        core = F.rtrim(core, F.lit(PUNCTUATION))
-        end = start + F.length(core)
-        before = F.rtrim(F.substring(text, F.greatest(F.lit(1), s["start"] - 40).cast("int"), F.least(F.lit(41), s["start"]).cast("int")))
-        word = F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]++)$", 1))
-        shape = F.regexp_replace(F.regexp_replace(core, r"\p{L}+", "a"), "[0-9]", "9")
-        inside = F.filter(known, lambda k: (k["start"] < end) & (k["end"] > start))
-        return F.struct(
-            start.alias("start"), end.alias("end"), core.alias("value"), F.concat_ws(" ", word, shape).alias("pattern"),
-            F.get(inside, 0).alias("inside"),
-        )
 
-    return F.transform(tokens, described)
+
+def _valid(kind: Column, value: Column) -> Column:
+    """Whether a match has what its format asks for besides the pattern."""
+    small = lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))
+    digits = _digits(value)
+    return (
+        F.when(kind == "ip", F.forall(F.split(value, r"\."), small))
+        .when(kind == "card", F.length(digits).between(16, 19) & F.call_function("luhn_check", digits))
+        .when(kind == "phone", F.length(digits).between(8, 15))
+        .otherwise(True)
+    )
+
+
+def _with_patterns(items: DataFrame) -> DataFrame:
+    """Strip words of punctuation and add their lexical ``pattern``: the word before and the word's shape."""
+    core = F.ltrim("value", F.lit(PUNCTUATION))
+    start = F.col("start") + F.length("value") - F.length(core)
+    stripped = F.rtrim(core, F.lit(PUNCTUATION))
+    word = F.lower(F.regexp_extract(F.rtrim("before"), r"([^\x20\x09-\x0D]++)$", 1))
+    shape = F.regexp_replace(F.regexp_replace(stripped, r"\p{L}+", "a"), "[0-9]", "9")
+    is_word = F.col("kind") == "word"
+    return items.select(
+        "row", "rank", "kind", F.when(is_word, start).otherwise(F.col("start")).alias("start"),
+        F.when(is_word, start + F.length(stripped)).otherwise(F.col("end")).alias("end"),
+        F.when(is_word, stripped).alias("value"), F.when(is_word, F.concat_ws(" ", word, shape)).alias("pattern"),
+    )
 
 
 def trusted_patterns(candidates: DataFrame) -> DataFrame:
@@ -118,25 +117,28 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text.alias("text"))
-    found = rows.withColumn("known", formatted(F.col("text")))
-    found = found.withColumn("candidates", _candidates(F.col("text"), F.col("known"))).drop("text")
-    found = stored(found, "personal-data")
+    found = stored(rows.select("row", "doc_id", matches(F.col("text"), _patterns(F.col("text"))).alias("matches")), "personal-data")
+    valid = placed(found).where(_valid(F.col("kind"), F.col("value")))
+    items = stored(with_overlap(_with_patterns(valid), F.col("kind") != "word"), "placed")
 
-    candidates = found.select("row", F.inline("candidates")).select(
+    candidates = items.where("not known").select(
         "row", "start", "end", "value", "pattern", "inside.kind",
         ((F.col("inside.start") >= F.col("start")) & (F.col("inside.end") <= F.col("end"))).alias("whole"),
     )
     unseen = candidates.where("kind is null").drop("kind", "whole").join(trusted_patterns(candidates), "pattern")
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")) - 1
-    added = unseen.groupBy("row").agg(
-        F.collect_list(F.struct(rank.cast("int").alias("rank"), "start", "end", "kind", "value")).alias("added")
+    span = F.struct("rank", "start", "end", "kind")
+    base = items.where("known").select("row", span.alias("span"), "known")
+    more = unseen.withColumn("rank", rank.cast("int")).select("row", span.alias("span"), F.lit(False).alias("known"))
+    spans = base.union(more).groupBy("row").agg(
+        F.collect_list(F.when(F.col("known"), F.col("span"))).alias("base"), F.collect_list("span").alias("all"),
+        *[F.count_if(F.col("known") & (F.col("span.kind") == kind)).alias(f"n_{kind}") for kind in KINDS],
+        F.count_if(~F.col("known")).alias("n_discovered"),
     )
-    base = F.col("known")
-    more = F.coalesce("added", F.array().cast(found.schema["known"].dataType))
-    return found.join(added, "row", "left").select(
-        "doc_id", *[count_kind(base, kind).alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(listing(base), 256).alias("base_sha256"), listing(F.concat(base, more)).alias("spans"),
-        F.size(more).cast("long").alias("n_discovered"),
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in (*[f"n_{kind}" for kind in KINDS], "n_discovered")]
+    return found.select("row", "doc_id").join(spans, "row", "left").select(
+        "doc_id", *counts[:-1], F.sha2(listing(F.col("base")), 256).alias("base_sha256"),
+        listing(F.col("all")).alias("spans"), counts[-1],
     )
 
 

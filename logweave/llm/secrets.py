@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.spans import count_kind, joined, listing, matches, of_kind
+from logweave.llm.spans import listing, matches, placed, with_overlap
 from logweave.llm.tables import documents, stored
 
 KINDS = ("assign", "access", "hex")
@@ -30,22 +30,13 @@ EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 10
 
 
-def formatted(text: Column) -> Column:
-    """Spans of the three kinds that are found by format."""
-    assigned = matches(text, ASSIGN, F.contains(text, F.lit("=")) | F.contains(text, F.lit(":")))
-    found = {
-        "assign": F.filter(assigned, lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 6),
-        "access": matches(text, ACCESS, F.contains(text, F.lit("AKIA"))),
-        "hex": matches(text, HEX, F.regexp_like(text, F.lit(HEX))),
+def _patterns(text: Column) -> dict[str, tuple[str, Column]]:
+    return {
+        "assign": (ASSIGN, F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))),
+        "access": (ACCESS, F.contains(text, F.lit("AKIA"))),
+        "hex": (HEX, F.regexp_like(text, F.lit(HEX))),
+        "random": (RANDOM, F.regexp_like(text, F.lit("[A-Za-z0-9+/_-]{20}"))),
     }
-    return joined([of_kind(found[kind], rank, kind) for rank, kind in enumerate(KINDS)])
-
-
-def _random_strings(text: Column, known: Column) -> Column:
-    """Random-looking strings outside the known spans."""
-    found = matches(text, RANDOM, F.regexp_like(text, F.lit("[A-Za-z0-9+/_-]{20}")))
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
-    return of_kind(F.filter(found, apart), len(KINDS), "random")
 
 
 def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
@@ -66,12 +57,18 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
     )
-    found = rows.withColumn("known", formatted(F.col("text")))
-    found = stored(found.withColumn("other", _random_strings(F.col("text"), F.col("known"))).drop("text"), "secrets")
-
-    spans = found.select("row", "owner", "repository", F.explode(F.concat("known", "other")).alias("span"))
-    secret = F.when(F.col("span.kind") == "assign", F.regexp_extract("span.value", ASSIGN, 1)).otherwise(F.col("span.value"))
-    spans = spans.withColumn("hash", F.sha2(secret, 256))
+    found = rows.select("row", "doc_id", "owner", "repository", matches(F.col("text"), _patterns(F.col("text"))).alias("matches"))
+    found = stored(found, "secrets")
+    assigned = F.regexp_extract("value", ASSIGN, 1)
+    items = placed(found, "owner", "repository").where((F.col("kind") != "assign") | (F.length(assigned) >= 6))
+    items = with_overlap(items, F.col("kind") != "random").where("known or inside is null")
+    secret = F.when(F.col("kind") == "assign", assigned).otherwise(F.col("value"))
+    spans = stored(
+        items.select(
+            "row", "owner", "repository", "known", F.sha2(secret, 256).alias("hash"), F.struct("rank", "start", "end", "kind").alias("span")
+        ),
+        "placed",
+    )
     owners = (
         spans.select("hash", "owner", "repository").distinct()
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
@@ -79,17 +76,16 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id")
     )
     example = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
     verdicts = owners.select("hash", example.alias("example"), ((F.col("owners") == 1) & ~example).alias("live"))
-    judged = spans.join(verdicts, "hash").where((F.col("span.kind") != "random") | F.col("live"))
+    judged = spans.join(verdicts, "hash").where("known or live")
     by_row = judged.groupBy("row").agg(
-        F.collect_list("span").alias("all"),
+        F.collect_list(F.when(F.col("known"), F.col("span"))).alias("base"), F.collect_list("span").alias("all"),
+        *[F.count_if(F.col("span.kind") == kind).alias(f"n_{kind}") for kind in KINDS],
         F.count_if("live").alias("n_live"), F.count_if("example").alias("n_example"),
     )
-    base = F.col("known")
-    every = F.coalesce("all", F.array().cast(found.schema["known"].dataType))
-    return found.select("row", "doc_id", "known").join(by_row, "row", "left").select(
-        "doc_id", *[count_kind(base, kind).alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(listing(base, by_start=True), 256).alias("base_sha256"), listing(every, by_start=True).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"), F.coalesce("n_example", F.lit(0)).cast("long").alias("n_example"),
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return found.select("row", "doc_id").join(by_row, "row", "left").select(
+        "doc_id", *[count(f"n_{kind}") for kind in KINDS], F.sha2(listing(F.col("base"), by_start=True), 256).alias("base_sha256"),
+        listing(F.col("all"), by_start=True).alias("spans"), count("n_live"), count("n_example"),
     )
 
 
