@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import delimited, documents, records as rec, reports
+from logweave.operators import delimited, documents, errors, records as rec, reports
 from logweave.plans.sql_fragments import DREC, REC, country_parsed, decoded, fields, lead_ts
 from logweave.plans.tables import lines, records, routes
 from logweave.specs import COUNTRY_FILTER, SENTINELS
@@ -123,6 +123,11 @@ def file_line_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.file_line_stats(lines(spark, folder))
 
 
+def error_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each error in the hosts' log files with its time, class and whole stack trace."""
+    return errors.error_reports(lines(spark, folder))
+
+
 def _good_docs(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return json_documents(spark, folder, keep=keep)
 
