@@ -53,15 +53,29 @@ def value_text(v: Column) -> Column:
     )
 
 
+def _written_value(depth: int = 6) -> str:
+    """A pattern for a JSON number, array or object as it is written, up to some depth of nesting."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    nested = r"(?!)"
+    for _ in range(depth):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{string}|{nested})*+[\]}}]'
+    return rf"-?[0-9][0-9.eE+-]*+|{nested}"
+
+
+_WRITTEN_ID = rf'"{PLAYER_ID_KEY}"\s*+:\s*+({_written_value()})'
+
+
 def id_text(v: Column, payload: Column) -> Column:
-    """The text of a playerId value ``v`` of ``payload``.
+    """The text of a playerId value ``v`` of ``payload``: a string's content, or the value as it is written.
 
-    A variant drops the zero of ``1.0`` and the last digits of a very long integer, so numbers
-    that are not plain 64-bit integers are read from the payload again.
+    A variant writes ``1e2`` or ``{"a": 1.0}`` in its own way and drops the last digits of a very long
+    integer. Such values are therefore looked up in the payload: the last one there that parses to ``v``.
     """
     kind = F.schema_of_variant(v)
-    again = F.from_json(payload, f"{PLAYER_ID_KEY} string", STRICT_JSON_OPTIONS)[PLAYER_ID_KEY]
-    return F.when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), again).otherwise(value_text(v))
+    written = F.regexp_extract_all(payload, F.lit(_WRITTEN_ID), F.lit(1))
+    same = F.filter(written, lambda text: F.to_json(F.try_parse_json(text)) == F.to_json(v))
+    plain = kind.isin("STRING", "VOID", "BOOLEAN", *_INTEGER_TYPES)
+    return F.when(plain, value_text(v)).otherwise(F.coalesce(F.try_element_at(same, F.lit(-1)), value_text(v)))
 
 
 def is_time_key(key: Column) -> Column:

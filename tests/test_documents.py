@@ -106,3 +106,13 @@ def test_player_ids_keep_their_digits(spark):
     rows = [(i, f'{{"playerId":{text}}}') for i, text in enumerate(("1", "1.0", "1.25", long_id, '"1.0"'))]
     parsed = with_payload_json(spark.createDataFrame(rows, "n int, payload string"))
     assert {r.n: r.player_id for r in player_ids(parsed, ["n"]).collect()} == {0: "1", 1: "1.0", 2: "1.25", 3: long_id, 4: "1.0"}
+
+
+def test_player_ids_that_are_no_text_stay_as_written(spark):
+    from logweave.operators.documents import player_ids, with_payload_json
+
+    ids = ["1e2", "1.50", "-0.0", '{"a": 1.0}', '[1.0 , {"b":"]}\\"", "c":[2E3]}]', "true", "[]", "{ }"]
+    # Other values of that name lie deeper, before and after, and a repeated key keeps its last value.
+    rows = [(i, f'{{"x":{{"playerId":7.0}},"playerId":3.5,"playerId": {text},"y":[{{"playerId":8.0}}]}} tail') for i, text in enumerate(ids)]
+    parsed = with_payload_json(spark.createDataFrame(rows, "n int, payload string"))
+    assert [r.player_id for r in player_ids(parsed, ["n"]).orderBy("n").collect()] == ids
