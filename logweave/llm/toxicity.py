@@ -6,9 +6,10 @@ its best window and by its total gain, calibrated on labelled documents.
 
 Plain letters compress too evenly for a few insults in a long text to show, so each word is
 written as two 8-byte codes before compression: one for its first four bytes, which catches
-endings never seen in training, and one for the whole word. A dictionary holds the codes that
-are common in all text, and before them those that are typical of its class. The shared part
-lies at the same distance in both, so ordinary words cost the same with either.
+endings never seen in training, and one for the whole word. Zstandard's own trainer makes three
+dictionaries from such codes: one from windows of ordinary text, and one per class from the words
+of its texts that are typical of it. A class dictionary is put before the first, which so lies at
+the same distance in both, and ordinary words cost the same with either.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ from logweave.llm.words import Words, prefix_hashes, text_words
 
 STEM_BYTES = 4
 WINDOW_WORDS = 16
-SHARED_CODES = 8192
+# The trainer sees this many windows of ordinary text, 256 bytes each.
+SHARED_WINDOWS = 32_768
 CLASS_CODES = 4096
-# A code is typical of a class if it is in 1% of its documents and 30 times as frequent as in the other.
-TYPICAL_SHARE = 0.01
+# Bytes of each trained dictionary, and of the segments that the trainer picks for it.
+SHARED_SIZE, SHARED_SEGMENT = 65_536, 64
+CLASS_SIZE, CLASS_SEGMENT = 2048, 16
+# A code is typical of a class if it is in 2% of its documents and 30 times as frequent as in the other.
+TYPICAL_SHARE = 0.02
 TYPICAL_LIFT = 30
 TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.3
@@ -68,6 +73,61 @@ def _document_codes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _ordinary_windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The codes of each full window of the batch's texts."""
+    for _, _, words in text_words(batch.column("text"), lower=True):
+        codes = _codes(words)
+        windows = [
+            codes[at : at + WINDOW_WORDS].tobytes()
+            for start, stop in zip(words.bounds[:-1], words.bounds[1:])
+            for at in range(start, stop - WINDOW_WORDS + 1, WINDOW_WORDS)
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary())], ["sample"])
+
+
+def _trained(samples: list[bytes], size: int, segment: int) -> bytes:
+    """A dictionary trained on the samples; empty if they are too few for the trainer."""
+    try:
+        return zstandard.train_dictionary(size, sorted(samples), k=segment, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _train_dictionaries(training: DataFrame, typical: dict[int, np.ndarray]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary; each of their parts is trained in a task of its own.
+
+    ``typical`` has the typical codes of each label.
+    """
+
+    def typical_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        label, kinds, samples = batch.column("label").to_numpy(), [], []
+        for first, _, words in text_words(batch.column("text"), lower=True):
+            codes = _codes(words)
+            known = {kind: np.isin(codes.view(np.int64), own).any(axis=1) for kind, own in typical.items()}
+            for i, (start, stop) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+                kind = int(label[first + i])
+                found = codes[start:stop][known[kind][start:stop]]
+                if len(found):
+                    kinds.append(kind)
+                    samples.append(np.unique(found, axis=0).tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(samples, pa.binary())], ["part", "sample"])
+
+    def train(samples: pa.Table) -> pa.Table:
+        part = samples.column("part")[0].as_py()
+        size, segment = (CLASS_SIZE, CLASS_SEGMENT) if part in typical else (SHARED_SIZE, SHARED_SEGMENT)
+        return pa.table({"part": pa.array([part], pa.int32()), "content": [_trained(samples.column("sample").to_pylist(), size, segment)]})
+
+    windows = (
+        map_batches(training.where("label = 0").select("text"), _ordinary_windows, "sample binary")
+        .orderBy(F.xxhash64("sample"), "sample").limit(SHARED_WINDOWS).select(F.lit(-1).alias("part"), "sample")
+    )
+    samples = map_batches(training, typical_words, "part int, sample binary").union(windows)
+    parts = {r.part: bytes(r.content) for r in samples.groupBy("part").applyInArrow(train, "part int, content binary").collect()}
+    # zstandard ignores dictionaries of under 8 bytes; zeros never match a code.
+    toxic, ordinary = (bytes(8) + parts.get(kind, b"") + parts.get(-1, b"") for kind in (1, 0))
+    return toxic, ordinary
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         window_log=18, hash_log=18, chain_log=17, search_log=4, min_match=6, target_length=0,
@@ -135,14 +195,13 @@ def train_toxicity(docs: DataFrame, marks: DataFrame, rows: int = TRAINING_DOCUM
     def typical(own: str, other: str, n_own: int, n_other: int) -> np.ndarray:
         lift = (F.col(own) / max(1, n_own)) / ((F.col(other) + 0.5) / max(1, n_other))
         found = counts.where(F.col(own) >= max(3, TYPICAL_SHARE * n_own)).where(lift >= TYPICAL_LIFT)
-        return _column(found.orderBy(F.col(own).desc(), "code").limit(CLASS_CODES))
+        rows = found.orderBy(F.col(own).desc(), "code").limit(CLASS_CODES).select("code").collect()
+        return np.array([r.code for r in rows], dtype=np.int64)
 
-    toxic = typical("toxic", "ordinary", size.get(1, 0), size.get(0, 0))
-    ordinary = typical("ordinary", "toxic", size.get(0, 0), size.get(1, 0))
-    shared = _column(counts.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "code").limit(SHARED_CODES))
-    shared = shared[~np.isin(shared, np.concatenate([toxic, ordinary]))]
-    # zstandard ignores dictionaries of under 8 bytes; zeros never match a code.
-    contents = [np.concatenate([np.zeros(1, np.int64), own, shared]).tobytes() for own in (toxic, ordinary)]
+    contents = _train_dictionaries(training, {
+        1: typical("toxic", "ordinary", size.get(1, 0), size.get(0, 0)),
+        0: typical("ordinary", "toxic", size.get(0, 0), size.get(1, 0)),
+    })
 
     def gains(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = compression_gains(batch.column("text"), *contents).round(1)
@@ -157,10 +216,6 @@ def train_toxicity(docs: DataFrame, marks: DataFrame, rows: int = TRAINING_DOCUM
     return ToxicityModel(*contents, tuple(float(w) for w in weights))
 
 
-def _column(rows: DataFrame) -> np.ndarray:
-    return np.array([r.code for r in rows.select("code").collect()], dtype=np.int64)
-
-
 def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     gains = compression_gains(texts, model.toxic, model.ordinary)
     return 1 / (1 + np.exp(-np.clip(model.weights[0] + gains @ np.array(model.weights[1:]), -30, 30)))
