@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.tables import documents, stored
@@ -72,23 +72,20 @@ def temperature(tokens: DataFrame, evenness: float, most_repeats: float, budget_
     return max(even, repeated)
 
 
-def mix_sources(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 4.0, budget_share: float = 1.0, seed: int = 0) -> DataFrame:
-    """Choose and order documents so that the sources reach their weights.
+def _digest() -> Column:
+    """Tells apart rows that share an id but not their text or source."""
+    return F.xxhash64(F.coalesce("source", F.lit("")), F.coalesce("text", F.lit("")))
 
-    Tokens are words. The budget is ``budget_share`` times the tokens of ``docs``. Returns a row
-    for each time that a document is read: ``doc_id``, ``mix_source``, ``mix_pass`` (0 for its
-    first use) and ``mix_order`` (0 to 1). Reading in ``mix_order`` interleaves the sources in
-    proportion. A source misses its share of the budget by less than one document.
 
-    A null source is the source ''. Rows that repeat a doc_id are one document. Documents without
-    words use no budget and are left out.
-    """
+def _reads(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 4.0, budget_share: float = 1.0, seed: int = 0) -> DataFrame:
+    """The reads of ``mix_sources``, with ``digest`` and ``copies``; equal rows of one id are a single read."""
     sized = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("mix_source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORDS)).cast("long").alias("tokens"),
+        _digest().alias("digest"),
     )
-    sized = sized.groupBy("doc_id").agg(F.min("mix_source").alias("mix_source"), F.max("tokens").alias("tokens"))
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).alias("block")
+    sized = sized.groupBy("doc_id", "digest").agg(F.min("mix_source").alias("mix_source"), F.sum("tokens").alias("tokens"), F.count("*").alias("copies"))
+    block = F.pmod(F.xxhash64("doc_id", "digest", F.lit(seed)), F.lit(BLOCKS)).alias("block")
     sized = stored(sized.where("tokens > 0").select("*", block), "sized")
 
     blocks = stored(sized.groupBy("mix_source", "block").agg(F.sum("tokens").alias("block_tokens")), "blocks")
@@ -110,22 +107,40 @@ def mix_sources(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 4
     visits = visits.withColumn("begin", before).where("begin < due").drop("tokens")
 
     read = sized.join(visits, ["mix_source", "block"])
-    inside = Window.partitionBy("mix_source", "block", "mix_pass").orderBy(F.xxhash64("doc_id", "mix_pass", F.lit(seed)), "doc_id")
+    inside = Window.partitionBy("mix_source", "block", "mix_pass").orderBy(F.xxhash64("doc_id", "digest", "mix_pass", F.lit(seed)), "doc_id", "digest")
     at = F.col("begin") + F.sum("tokens").over(inside) - F.col("tokens")
     return (
         read.withColumn("at", at)
         # The last document may pass the end of the budget by up to half its length.
         .where(F.col("at") + F.col("tokens") / 2 <= F.col("due"))
-        .select("doc_id", "mix_source", "mix_pass", (F.col("at") / F.col("due")).alias("mix_order"))
+        .select("doc_id", "digest", "copies", "mix_source", "mix_pass", (F.col("at") / F.col("due")).alias("mix_order"))
     )
 
 
+def mix_sources(docs: DataFrame, **settings) -> DataFrame:
+    """Choose and order documents so that the sources reach their weights.
+
+    Tokens are words. The budget is ``budget_share`` times the tokens of ``docs``. Returns a row
+    for each time that a document is read: ``doc_id``, ``mix_source``, ``mix_pass`` (0 for its
+    first use) and ``mix_order`` (0 to 1). Reading in ``mix_order`` interleaves the sources in
+    proportion. A source misses its share of the budget by less than one document.
+
+    A null source is the source ''. Rows that share a doc_id but not their text or source are documents of
+    their own; equal rows are read together. Documents without words use no budget and are left out.
+
+    Settings are ``evenness`` (the target entropy as a share of its maximum, 0.95), ``most_repeats`` (how
+    often a source may be read, 4), ``budget_share`` (1) and ``seed`` (0).
+    """
+    reads = _reads(docs, **settings).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return reads.select("doc_id", "mix_source", "mix_pass", "mix_order")
+
+
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix with ``mix_pass`` and ``mix_order``; these replace columns so named."""
-    mix = mix_sources(docs, **settings).select(F.col("doc_id").alias("mix_id"), "mix_pass", "mix_order")
+    mix = _reads(docs, **settings).select(F.col("doc_id").alias("mix_id"), F.col("digest").alias("mix_digest"), "mix_pass", "mix_order")
     own = [c for c in docs.columns if c not in ("mix_pass", "mix_order")]
-    kept = docs.select(F.struct(*own).alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return kept.join(mix, F.col("id").eqNullSafe(F.col("mix_id"))).select("row.*", "mix_pass", "mix_order")
+    kept = docs.select(F.struct(*own).alias("row"), F.col("doc_id").cast("long").alias("id"), _digest().alias("digest"))
+    return kept.join(mix, F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("digest") == F.col("mix_digest"))).select("row.*", "mix_pass", "mix_order")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

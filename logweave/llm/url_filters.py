@@ -5,7 +5,7 @@ validity intervals, one row per entry and stretch of time. Each capture is then
 entries that were active when it was fetched, so a page fetched before its host was listed stays.
 
 An entry is a domain, which covers its subdomains (``example.com``), or a domain with the start of
-a path (``example.com/ads``). A capture looks up each suffix of its host, with and without the
+a path (``example.com/ads``), which covers that path and all below it, but not ``/adsense``. A capture looks up each suffix of its host, with and without the
 first part of its path, so the join is on equal keys.
 """
 
@@ -65,12 +65,13 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         "entry", "valid_from", "valid_to", F.col("part.path").alias("prefix"),
         F.when(F.length("part.path") > 1, _key(F.col("part.host"), F.col("part.path"))).otherwise(F.col("part.host")).alias("key"),
     )
+    below = F.concat(F.regexp_replace("prefix", "/$", ""), F.lit("/"))
     active = lookups.join(
         intervals,
         (lookups.key == intervals.key)
         & (F.col("fetched_at") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
-        & ((F.length("prefix") <= 1) | F.startswith("path", "prefix")),
+        & ((F.length("prefix") <= 1) | (F.col("path") == F.col("prefix")) | F.startswith("path", below)),
     )
     best = active.groupBy("row").agg(F.max(F.struct(F.length("entry").alias("size"), "entry", "valid_from")).alias("best"))
     return rows.join(best, "row", "left").select(

@@ -100,3 +100,12 @@ def test_mix_reaches_its_entropy_within_the_repetition_limit(spark):
     assert max(n / sum(w for (s, _), w in zip(rows, words) if (s or "") == source) for source, n in shares(capped)[0].items()) < 1.51
     assert mixed_documents(docs).columns == [*docs.columns, "mix_pass", "mix_order"]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_of_rows_that_share_ids(spark):
+    rows = [(i % 2 or None, f"text number {i // 3}", "ab"[i % 2], "x") for i in range(22)] + [(7, "one more text", "a", "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    mix, mixed = mix_sources(docs).collect(), mixed_documents(docs).collect()
+    assert Counter((r.doc_id, r.mix_source, r.mix_pass) for r in mix) == Counter((r.doc_id, r.source, r.mix_pass) for r in mixed)
+    assert abs(sum(len(r.text.split()) for r in mixed) - sum(len(t.split()) for _, t, *_ in rows)) <= 12
+    assert Counter((r.doc_id, r.text) for r in mixed if r.mix_pass == 0) <= Counter((i, t) for i, t, *_ in rows)

@@ -32,6 +32,15 @@ def test_entries_active_at_fetch_time(spark):
     assert all(r.blocked == (r.entry is not None) for r in got)
 
 
+def test_paths_are_covered_by_whole_parts(spark):
+    entries = ["g.example/a/b", "h.example/ad", "i.example/a/b/"]
+    covered = {"g.example/a/b": 1, "g.example/a/b/c": 1, "g.example/a/bcd": 0, "g.example/a": 0, "h.example/ad": 1, "h.example/ad/x": 1, "h.example/ads": 0,
+               "i.example/a/b/c": 1, "i.example/a/b": 0, "i.example/a/bc": 0}
+    captures = spark.createDataFrame([(i, f"http://{url}", day(2), 0) for i, url in enumerate(covered)], CAPTURES)
+    got = filter_captures(captures, spark.createDataFrame([(e, True, day(1)) for e in entries], CHANGES)).collect()
+    assert {r.url.removeprefix("http://"): int(r.blocked) for r in got} == covered
+
+
 def test_intervals_end_at_the_next_change(spark):
     changes = [("a.example", True, day(1)), ("a.example", True, day(2)), ("a.example", False, day(3))]
     got = entry_intervals(spark.createDataFrame(changes, CHANGES)).collect()
