@@ -10,7 +10,8 @@ each stretch with each item is far too much, so:
    twice, so that after an insertion or deletion the two copies soon fall into step again and
    edit distance becomes Hamming distance. Sampled positions of the walk form a hash key, and
    a window meets the items with an equal key. Walks are repeated until edited copies of the
-   items themselves meet their originals at the target recall.
+   items themselves meet their originals at the target recall, in each class of lengths. If a class
+   misses it, its windows meet all items of their length.
 3. The pairs that met are confirmed with the exact edit distance.
 
 The items are read in blocks of a fixed size. Each block is one pass over the documents.
@@ -18,7 +19,7 @@ The items are read in blocks of a fixed size. Each block is one pass over the do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,6 +35,9 @@ EDIT_SHARE = 0.2
 TARGET_RECALL = 0.99
 SAMPLED = 3
 MOST_WALKS = 128
+EDITED_COPIES = 200
+# In place of a walk: the key is the length alone.
+BY_LENGTH = -1
 LONGEST_RUN = 4
 BLOCK_WORDS = 200_000
 # Values that one embedding may hold at once.
@@ -56,6 +60,8 @@ def walk_keys(windows: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
     ``windows`` has a row of word hashes per window, zero after its size and at least one column
     longer than the largest size.
     """
+    if walk == BY_LENGTH:
+        return mix(sizes.astype(np.uint64), 9000)
     rows, steps = np.arange(len(windows)), 2 * int(sizes.max(initial=0))
     copied = np.zeros((steps + 1, len(windows)), dtype=np.uint64)
     at = np.zeros(len(windows), dtype=np.int64)
@@ -72,6 +78,11 @@ def walk_keys(windows: np.ndarray, sizes: np.ndarray, walk: int) -> np.ndarray:
     return key
 
 
+def _length_class(sizes: np.ndarray) -> np.ndarray:
+    """Lengths between the same two powers of two are a class."""
+    return np.frexp(sizes)[1]
+
+
 def _padded(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A row of words per window, zero beyond its end."""
     column = np.arange(int(sizes.max(initial=0)) + 1)
@@ -84,22 +95,24 @@ class ItemIndex:
     """A block of items, ready for lookup.
 
     ``runs`` maps each run length to the sorted run hashes with the offset and size of their
-    item. ``keys`` and ``owners`` list every item's key in every walk, sorted.
+    item. ``walks`` are those of each class of lengths. ``keys`` and ``owners`` list every item's
+    key in every walk of its class, sorted.
     """
 
     ids: list
     words: list[np.ndarray]
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    walks: int
+    walks: dict[int, Sequence[int]]
     keys: np.ndarray
     owners: np.ndarray
 
 
-def _needed_walks(items: list[np.ndarray]) -> int:
-    """Walks after which edited copies of the items meet their originals at the target recall."""
+def _needed_walks(items: list[np.ndarray]) -> Sequence[int]:
+    """Walks in which edited copies of the items meet their originals at the target recall."""
     rng = np.random.default_rng(0)
     originals, copies = [], []
-    for words in items[:: max(1, len(items) // 500)]:
+    items = items[:: max(1, len(items) // EDITED_COPIES)]
+    for words in items * -(-EDITED_COPIES // len(items)):
         copy = list(words)
         for _ in range(_edits(len(words))):
             place, kind = rng.integers(len(copy)), rng.integers(3)
@@ -118,8 +131,8 @@ def _needed_walks(items: list[np.ndarray]) -> int:
     for walk in range(MOST_WALKS):
         met |= walk_keys(a, sizes, walk) == walk_keys(b, sizes, walk)
         if met.mean() >= TARGET_RECALL:
-            return walk + 1
-    return MOST_WALKS
+            return range(walk + 1)
+    return [BY_LENGTH]
 
 
 def index_items(ids: list, texts: list[str]) -> ItemIndex:
@@ -135,11 +148,17 @@ def index_items(ids: list, texts: list[str]) -> ItemIndex:
         table = np.unique(np.column_stack([np.concatenate(x).astype(np.uint64) for x in zip(*parts)]), axis=0)
         tables[length] = (table[:, 0].copy(), table[:, 1].astype(np.int64), table[:, 2].astype(np.int64))
     sizes = np.array([len(x) for x in words])
-    padded = _padded(np.concatenate(words), np.cumsum(sizes) - sizes, sizes)
-    walks = _needed_walks(words)
-    keys = np.concatenate([walk_keys(padded, sizes, walk) for walk in range(walks)])
+    starts, classes = np.cumsum(sizes) - sizes, _length_class(sizes)
+    joined, walks, keys, owners = np.concatenate(words), {}, [], []
+    for kind in np.unique(classes).tolist():
+        own = np.flatnonzero(classes == kind)
+        walks[kind] = _needed_walks([words[i] for i in own])
+        padded = _padded(joined, starts[own], sizes[own])
+        keys += [walk_keys(padded, sizes[own], walk) for walk in walks[kind]]
+        owners += [own] * len(walks[kind])
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(keys, kind="stable")
-    return ItemIndex(ids, words, tables, walks, keys[order], np.tile(np.arange(len(words)), walks)[order])
+    return ItemIndex(ids, words, tables, walks, keys[order], owners[order])
 
 
 def _matches(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,23 +201,33 @@ def find_items(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, in
             windows.append(np.column_stack([text, start, sizes[entry]])[at + length <= words.bounds[text + 1]])
         windows = np.unique(np.concatenate(windows), axis=0)
         pairs = set()
-        chunk = max(1, EMBEDDED // (2 * int(windows[:, 2].max(initial=1)) + 1))
-        for i in range(0, len(windows), chunk):
-            text, start, size = windows[i : i + chunk].T
-            padded = _padded(words.hashes, start, np.minimum(size, words.bounds[text + 1] - start))
-            padded = np.pad(padded, ((0, 0), (0, int(size.max()) + 1 - padded.shape[1])))
-            for walk in range(index.walks):
-                where, entry = _matches(index.keys, walk_keys(padded, size, walk))
-                pairs.update(zip(text[where].tolist(), index.owners[entry].tolist(), start[where].tolist()))
+        classes = _length_class(windows[:, 2])
+        for kind, walks in index.walks.items():
+            own = windows[classes == kind]
+            chunk = max(1, EMBEDDED // (2 * int(own[:, 2].max(initial=1)) + 1))
+            for i in range(0, len(own), chunk):
+                text, start, size = own[i : i + chunk].T
+                padded = _padded(words.hashes, start, np.minimum(size, words.bounds[text + 1] - start))
+                padded = np.pad(padded, ((0, 0), (0, int(size.max()) + 1 - padded.shape[1])))
+                for walk in walks:
+                    where, entry = _matches(index.keys, walk_keys(padded, size, walk))
+                    pairs.update(zip(text[where].tolist(), index.owners[entry].tolist(), start[where].tolist()))
+        # Stretches of one text that overlap are compared with an item at once.
+        stretches: list[list[int]] = []
+        for text, owner, start in sorted(pairs):
+            size = len(index.words[owner])
+            begin = max(words.bounds[text], start - _edits(size))
+            end = min(words.bounds[text + 1], start + size + _edits(size))
+            if stretches and stretches[-1][:2] == [text, owner] and begin <= stretches[-1][3]:
+                stretches[-1][3] = end
+            else:
+                stretches.append([text, owner, begin, end])
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, owner, start in pairs:
-            item = index.words[owner]
-            slack = _edits(len(item))
-            low, high = words.bounds[text], words.bounds[text + 1]
-            begin = max(low, start - slack)
-            edits, left, right = closest_stretch(item, words.hashes[begin : min(high, start + len(item) + slack)])
-            found = (edits, int(begin + left - low), int(begin + right - low))
-            if edits <= slack:
+        for text, owner, begin, end in stretches:
+            edits, left, right = closest_stretch(index.words[owner], words.hashes[begin:end])
+            shift = int(begin - words.bounds[text])
+            found = (edits, shift + left, shift + right)
+            if edits <= _edits(len(index.words[owner])):
                 best[text, owner] = min(found, best.get((text, owner), found))
         for (text, owner), (edits, left, right) in sorted(best.items()):
             yield first + text, owner, left, right, edits

@@ -6,8 +6,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from logweave.llm.decontamination import closest_stretch, contaminations, drop_contaminated
+from logweave.llm.decontamination import closest_stretch, contaminations, drop_contaminated, find_items, index_items
 from logweave.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from logweave.llm.source_mixing import mix_sources, mixed_documents
 
@@ -75,6 +77,24 @@ def test_benchmark_items_are_found_with_some_words_changed(spark):
     assert contaminations(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shortest, longest", [(10, 15), (40, 60), (150, 200), (350, 400)])
+def test_long_items_are_found_among_many_short_ones(shortest, longest):
+    rng = random.Random(shortest)
+    some = lambda n: ["".join(rng.choices("abcdefg", k=5)) for _ in range(n)]
+    items = [some(rng.randint(shortest, longest)) for _ in range(60)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(len(item) // 5):
+            place = rng.randrange(len(copy))
+            copy[place : place + rng.randint(0, 1)] = some(1)
+        texts.append(" ".join(some(20) + copy + some(20)))
+    items += [some(rng.randint(10, 30)) for _ in range(600)]
+    index = index_items(list(range(len(items))), [" ".join(x) for x in items])
+    found = {(row, item) for row, item, *_ in find_items(pa.array(texts), index)}
+    assert found <= {(i, i) for i in range(60)} and len(found) >= 54
+
+
 def test_mix_reaches_its_entropy_within_the_repetition_limit(spark):
     rng = random.Random(5)
     sizes = {"large": 3000, "mid": 600, "small": 300, None: 300}
