@@ -6,6 +6,9 @@ two of its places. The letters of the alphabet are dealt into ``PARTS`` parts, s
 parts the letters outside them are equal in both words. Every word gets one signature for each two
 parts left out. An edit also leaves the first or the last half of a word as it is, so signatures
 carry one of the halves. Words that share a signature are compared letter by letter.
+
+All tables here grow with the vocabulary, so they are joined by sorting and never sent whole to every
+task: a few compressed megabytes of words take many times that in the driver's memory.
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def near_words(words: DataFrame) -> DataFrame:
     a = signed.select("key", F.col("word").alias("a"), F.col("n").alias("a_n"))
     b = signed.select("key", F.col("word").alias("b"), F.col("n").alias("b_n"))
     one_apart = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, (a.key == b.key) & one_apart).select("a", "a_n", "b", "b_n").distinct()
+    return a.join(b.hint("merge"), (a.key == b.key) & one_apart).select("a", "a_n", "b", "b_n").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        after = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        after = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         roots = after.select("word", "root")
         if after.where("next is not null").isEmpty():
             return roots
@@ -106,14 +109,14 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     near = both.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = -F.col("best.rank") >= 2 * F.col("n")
     found = stored(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", F.when(usual, F.col("best.form")).alias("form"), "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(usual, -F.col("best.rank")).alias("form_n"),
         ),
         "forms",
     )
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 

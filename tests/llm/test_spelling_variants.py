@@ -1,10 +1,13 @@
 """Spelling variants equal those of comparing every pair of words."""
 
+import io
 import random
 import re
 import zlib
 from collections import Counter
+from contextlib import redirect_stdout
 
+from logweave.llm import spelling_variants as module
 from logweave.llm.spelling_variants import near_words, spelling_variants, vocabulary, with_slips
 
 
@@ -65,3 +68,19 @@ def test_no_words(spark):
     words = vocabulary(with_slips(docs))
     assert near_words(words).count() == 0
     assert found(spelling_variants(words)) == set()
+
+
+def test_tables_of_words_are_not_sent_to_every_task(spark, monkeypatch):
+    plans = io.StringIO()
+
+    def explained(df, name, stored=module.stored):
+        with redirect_stdout(plans):
+            df.explain()
+        return stored(df, name)
+
+    monkeypatch.setattr(module, "stored", explained)
+    words = spark.createDataFrame([("letter", 9), ("leter", 3), ("letters", 30)], "word string, n long")
+    found = spelling_variants(words)
+    with redirect_stdout(plans):
+        found.explain()
+    assert "SortMergeJoin" in plans.getvalue() and "Broadcast" not in plans.getvalue()
