@@ -39,7 +39,8 @@ def seeded_records(spark: SparkSession, source: KafkaSource | StoredRecords, sta
         stream = spark.readStream.format("kafka").options(**opts).load()
         return stream.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"])
     stream = read_topics(spark, source)
-    joined = stream.join(starts.select("topic", "partition", "start_offset"), ["topic", "partition"])
+    # One small row per partition: without a shuffle of the stream.
+    joined = stream.join(F.broadcast(starts.select("topic", "partition", "start_offset")), ["topic", "partition"])
     return joined.where(F.col("offset") >= F.col("start_offset"))
 
 
