@@ -47,6 +47,45 @@ def test_late_lines_leave_the_rollup(spark):
     assert spark.read.parquet(detail.output).count() == len(times)
 
 
+def _write_together(spark, path, batches):
+    """All batches in one file, so that one micro-batch reads them; rows of later batches come first."""
+    rows = [(*r, b) for b, batch in reversed(list(enumerate(batches))) for r in batch]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def test_batches_in_one_file_are_judged_one_by_one(spark, tmp_path):
+    times = ["18:35:00", "18:45:00", "18:39:59", "19:05:00", "19:06:00", "18:36:00"]
+    batches = [[_country(i, t)] for i, t in enumerate(times)]
+    batches[5].append(_country(4, "19:06:00"))
+    _write_together(spark, f"{tmp_path}/in", batches)
+    detail, rollup = (rollups.JobPaths(f"{tmp_path}/{n}", f"{tmp_path}/{n}-ck") for n in ("detail", "rollup"))
+    # Closes all windows before.
+    spark.createDataFrame([(*_country(9, "23:00:00"), 9)], RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    for q in rollups.run_country_job(spark, StoredRecords(f"{tmp_path}/in"), detail, rollup, trigger={"availableNow": True}):
+        q.awaitTermination()
+    got = {r.window_start.strftime("%H:%M"): r.num for r in spark.read.parquet(rollup.output).collect()}
+    assert got == {"18:30": 2, "18:40": 1, "19:00": 2}
+
+
+def test_batches_in_one_file_keep_their_own_partials(spark, tmp_path):
+    _write_together(spark, f"{tmp_path}/in", [[_country(0, "10:00:00", 3)], [_country(0, "10:00:00", 3), _country(1, "10:00:00", 4)]])
+    rollups.run_country_aggregates(
+        spark, StoredRecords(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/ck", {"availableNow": True}
+    ).awaitTermination()
+    assert sorted(r.num for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [3, 7]
+
+
+def test_batches_in_one_file_are_audited_one_by_one(spark, tmp_path):
+    _write_together(spark, f"{tmp_path}/in", [[_json(i, i) for i in range(4)], [_json(i, i) for i in range(2, 8)]])
+    outputs = ingest.IngestOutputs(f"{tmp_path}/out")
+    ingest.run_log_ingest(
+        spark, StoredRecords(f"{tmp_path}/in"), outputs, f"{tmp_path}/ck", trigger={"availableNow": True}
+    ).awaitTermination()
+    audit = spark.read.parquet(outputs.audit).orderBy("landed_batch").collect()
+    assert [(a.landed_batch, a.last_offset, a.offset, a.n_records, a.data_size) for a in audit] == [(0, 0, 4, 4, 4), (1, 2, 8, 6, 6)]
+    assert ingest.read_ingest_output(spark, outputs).count() == 8
+
+
 def _json(offset, player):
     # Made-up login line for the test.
     line = f'2018-03-16 18:35:00,123 INFO [main] -1-{{"playerId":{player},"loginTime":1521225300123}}'
@@ -149,3 +188,14 @@ def test_topics_are_read_from_a_table_of_several_files(spark):
     rows = spark.createDataFrame([(*_country(o, "10:00:00"), 0) for o in range(40)], RECORD_SCHEMA)
     rows.repartition(4).write.parquet(f"{root}/log_records.parquet")
     assert sorted(r.offset for r in read_topics(spark, root).collect()) == list(range(40))
+
+
+def test_small_files_are_read_together(spark, tmp_path):
+    rows = spark.createDataFrame([(*_country(o, "10:00:00"), 0) for o in range(40)], RECORD_SCHEMA)
+    rows.repartition(4).write.parquet(f"{tmp_path}/in")
+    from logweave.streaming.resume import run_topic_copy
+
+    source = StoredRecords(f"{tmp_path}/in", max_bytes_per_trigger=1 << 20)
+    query = run_topic_copy(spark, source, f"{tmp_path}/out", f"{tmp_path}/ck", {"availableNow": True})
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [40]
