@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators.documents import parse_json_logs
-from logweave.specs import DEFAULT_ROUTES, RECORD_SCHEMA
+from logweave.specs import DEFAULT_ROUTES, RECORD_SCHEMA, ROUTE_SCHEMA
 from logweave.sources.records import StoredRecords
 from logweave.streaming import ingest, rollups
 
@@ -199,3 +199,20 @@ def test_small_files_are_read_together(spark, tmp_path):
     query = run_topic_copy(spark, source, f"{tmp_path}/out", f"{tmp_path}/ck", {"availableNow": True})
     query.awaitTermination()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [40]
+
+
+@pytest.mark.parametrize("query, step", [("read_topics", "run_topic_copy")])
+def test_small_tables_take_few_state_partitions(spark, tmp_path, monkeypatch, query, step):
+    from logweave.plans import jobs
+
+    spark.createDataFrame([(*_country(0, "10:00:00"), 0)], RECORD_SCHEMA).write.parquet(f"{tmp_path}/log_records.parquet")
+    spark.createDataFrame([("login", "-1-{", "-1-\\{", "login")], ROUTE_SCHEMA).write.parquet(f"{tmp_path}/log_routes.parquet")
+    partitions, run = [], getattr(jobs, step)
+
+    def watched(*args, **options):
+        partitions.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return run(*args, **options)
+
+    monkeypatch.setattr(jobs, step, watched)
+    getattr(jobs, query)(spark, str(tmp_path))
+    assert partitions == ["2"]
