@@ -138,6 +138,13 @@ def test_parsing_plans_stay_in_the_jvm(spark):
     assert plan.count("Exchange (") == 1
 
 
+def test_concurrency_keeps_the_parsed_spans(spark):
+    from logweave.operators.players import peak_concurrent_players
+
+    recs = spark.createDataFrame([(None, b"x -2-{}", "part", 0, 1, None, 0)], RECORD_SCHEMA)
+    assert "from_json(" not in _plan(peak_concurrent_players(parse_json_logs(recs, DEFAULT_ROUTES)))
+
+
 def test_replay_filter_with_small_offset_ranges(spark):
     from logweave.sources.records import read_topics
     from logweave.streaming.replay import drop_replayed
