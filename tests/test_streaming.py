@@ -208,7 +208,8 @@ def test_small_files_are_read_together(spark, tmp_path):
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [40]
 
 
-@pytest.mark.parametrize("query, step", [("read_topics", "run_topic_copy"), ("rolling_active_players", "run_activity_summaries")])
+@pytest.mark.parametrize("query, step", [("read_topics", "run_topic_copy"), ("rolling_active_players", "run_activity_summaries"),
+                                         ("rate_capped_ingest", "drain_backlog")])
 def test_small_tables_take_few_state_partitions(spark, tmp_path, monkeypatch, query, step):
     from logweave.plans import jobs
 
