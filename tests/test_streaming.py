@@ -145,6 +145,11 @@ def test_concurrency_keeps_the_parsed_spans(spark):
     assert "from_json(" not in _plan(peak_concurrent_players(parse_json_logs(recs, DEFAULT_ROUTES)))
 
 
+def test_each_payload_is_parsed_once(spark):
+    recs = spark.createDataFrame([(None, b"x -1-{}", "part", 0, 1, None, 0)], RECORD_SCHEMA)
+    assert _plan(parse_json_logs(recs, DEFAULT_ROUTES)).count("from_json(") == 1
+
+
 def test_replay_filter_with_small_offset_ranges(spark):
     from logweave.sources.records import read_topics
     from logweave.streaming.replay import drop_replayed
