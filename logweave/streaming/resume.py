@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweave.operators.documents import parse_json_logs
+from logweave.functions.text import decode_utf8
+from logweave.operators.documents import parse_json_lines
+from logweave.operators.records import KEY
+from logweave.operators.reports import parsed_once
 from logweave.sinks.outputs import ParquetSink, write_documents
 from logweave.sources.records import KafkaSource, StoredRecords, assign_options, read_topics
 from logweave.specs import DEFAULT_ROUTES, TRIGGER_INTERVAL
@@ -67,8 +70,9 @@ def run_document_writes(spark: SparkSession, source: KafkaSource | StoredRecords
     records = once(read_topics(spark, source), source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = parse_json_logs(batch, routes).where(F.col("error").isNull())
-        docs = docs.select("collection", "topic", "partition", "offset", "log_date", "doc").persist()
+        lines = batch.where(F.col("value").isNotNull()).select(*KEY, decode_utf8("value").alias("line"))
+        docs = parsed_once(parse_json_lines(lines, routes, keep=KEY)).where(F.col("error").isNull())
+        docs = docs.select("collection", *KEY, "log_date", "doc").persist()
         try:
             for _ in range(writes_per_batch):
                 write_documents(docs, sink, batch_id)

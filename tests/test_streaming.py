@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from logweave.operators.documents import parse_json_logs
 from logweave.specs import DEFAULT_ROUTES, RECORD_SCHEMA, ROUTE_SCHEMA
+from logweave.sinks.outputs import ParquetSink
 from logweave.sources.records import StoredRecords
-from logweave.streaming import ingest, rollups
+from logweave.streaming import ingest, resume, rollups
 
 
 def _write_batches(spark, root, batches):
@@ -150,6 +151,22 @@ def test_each_payload_is_parsed_once(spark):
     assert _plan(parse_json_logs(recs, DEFAULT_ROUTES)).count("from_json(") == 1
 
 
+def test_written_documents_are_parsed_once(spark, monkeypatch):
+    plans = []
+
+    def write(docs, sink, batch_id):
+        plans.append(_plan(docs))
+        docs.count()
+
+    monkeypatch.setattr(resume, "write_documents", write)
+    root = tempfile.mkdtemp(prefix="writes-")
+    # Made-up line for the test.
+    _write_batches(spark, f"{root}/in", [[(None, b"x -1-{}", "part", 0, 1, None)]])
+    resume.run_document_writes(spark, StoredRecords(f"{root}/in"), ParquetSink(f"{root}/out"), f"{root}/ck",
+                               trigger={"availableNow": True}).awaitTermination()
+    assert [p.count("from_json(") for p in plans] == [1]
+
+
 def test_replay_filter_with_small_offset_ranges(spark):
     from logweave.sources.records import read_topics
     from logweave.streaming.replay import drop_replayed
