@@ -167,6 +167,22 @@ def test_written_documents_are_parsed_once(spark, monkeypatch):
     assert [p.count("from_json(") for p in plans] == [1]
 
 
+def test_state_in_a_mounted_folder_is_committed_by_rename(spark, tmp_path, monkeypatch):
+    from logweave import config
+    from logweave.plans.tables import sized_settings
+
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.createDataFrame([(*_country(0, "10:00:00"), 0)], RECORD_SCHEMA).write.parquet(f"{tmp_path}/log_records.parquet")
+    before = spark.conf.get(name, None)
+    with sized_settings(spark, str(tmp_path)):
+        assert spark.conf.get(name).endswith(".FileSystemBasedCheckpointFileManager")
+        # A batch that runs again must be able to replace its state files.
+        test_restart_after_a_crash_adds_no_duplicates(spark)
+    assert spark.conf.get(name, None) == before
+    monkeypatch.setattr(config, "ensure_checkpoint_dir", lambda spark: "hdfs://host/checkpoints")
+    assert config.checkpoint_settings(spark) == {}
+
+
 def test_replay_filter_with_small_offset_ranges(spark):
     from logweave.sources.records import read_topics
     from logweave.streaming.replay import drop_replayed
